@@ -138,7 +138,8 @@ def reporting_events(t: SourceTables, params: ReportParams, sources=VESSEL_SOURC
 def vessel_count(t: SourceTables, params: ReportParams) -> DataFrame:
     """Distinct vessels (in force at period start) per fishery, stratum, area and group.
 
-    Report licences join every group licence sharing the four attributes.
+    Report licences join every group licence sharing the four attributes. A
+    stratum whose reports have no vessel on file is kept with a count of 0.
     Columns: fishery_id, stratum, msfa_id, lic_id, vessel_count.
     """
     ev = reporting_events(t, params)
@@ -146,7 +147,6 @@ def vessel_count(t: SourceTables, params: ReportParams) -> DataFrame:
                        t.licence_history, "vessel_id")
     with_vessel = (ev.join(vessels.withColumnsRenamed({"lic_id": "rep_lic_id", "at": "pd_start_dtt"}),
                            ["rep_lic_id", "pd_start_dtt"])
-                   .filter(F.col("vessel_id").isNotNull())
                    .select("fishery_id", temporal_stratum("pd_start_dtt", params.grain).alias("stratum"),
                            "msfa_id", "rep_lic_id", "vessel_id").distinct())
     grouped = licence_groups_of(t.licence, with_vessel, lic_col="rep_lic_id")

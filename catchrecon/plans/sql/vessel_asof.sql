@@ -1,4 +1,4 @@
--- Vessel holding each report's licence at its period start (latest valid_from, then greatest vessel).
+-- Vessel holding each report's licence at_ts its period start (latest valid_from, then greatest vessel).
 WITH r AS (SELECT DISTINCT cr.crpt_id, cr.lic_lic_id AS lic_id, p.pd_start_dtt
            FROM catch_report cr JOIN fishing_period p ON p.pd_id = cr.pd_pd_id),
 m AS (SELECT r.crpt_id, h.vessel_id,
