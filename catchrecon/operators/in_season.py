@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from catchrecon.functions.privacy import (has_any_measure, notes_text, suppress,
                                           suppression_flag)
 from catchrecon.functions.species import CATCH_COLUMNS, SALMON_CODES, catch_sums, resum, zero_filled
+from catchrecon.functions.filters import apply_filter, id_filter
 from catchrecon.operators.areas import area_map
 from catchrecon.operators.lookups import in_force, licence_groups_of
 from catchrecon.operators.spine import (opening_areas, opening_gears, opening_licences,
@@ -35,10 +36,24 @@ def temporal_stratum(col: str, grain: str) -> Column:
         return F.year(col)
     if grain == "month":
         return F.trunc(F.col(col).cast("date"), "month")
+    if grain == "day":
+        return F.col(col).cast("date")
     raise ValueError(f"unknown grain {grain!r}")
 
 
 @memoised
+def report_areas(t: SourceTables, params: ReportParams) -> DataFrame:
+    """The area map restricted to the listed management areas.
+
+    The in-season side matches the list exactly (untrimmed tokens); ``None``
+    means every management area.
+    """
+    amap = area_map(t)
+    if params.area_list is None:
+        return amap
+    return apply_filter(amap, id_filter("mgmt_area", params.area_list, "exact"))
+
+
 def expected_cells(t: SourceTables, params: ReportParams) -> DataFrame:
     """Expected cells of the report window (repeats of list entries kept).
 
@@ -50,7 +65,7 @@ def expected_cells(t: SourceTables, params: ReportParams) -> DataFrame:
                      "pd_start_dtt", temporal_stratum("pd_start_dtt", params.grain).alias("stratum")))
     openings = t.fishry_opening.select("opng_id", "areas", "licences", "gears")
     areas = (opening_areas(openings).filter(F.col("oaa_est_ind") == 1)
-             .join(area_map(t), "fa_id").select("opng_id", "fa_id", "msfa_id", "mgmt_area"))
+             .join(report_areas(t, params), "fa_id").select("opng_id", "fa_id", "msfa_id", "mgmt_area"))
     lics = (opening_licences(openings).filter(F.col("tot_catch_ind") == 1)
             .join(t.licence.select("lic_id", "lic_grp_nme"), "lic_id").select("opng_id", "lic_id", "lic_grp_nme"))
     gears = opening_gears(openings)
@@ -117,38 +132,40 @@ def species_catch_estimated(t: SourceTables, params: ReportParams) -> DataFrame:
                     *zero_filled())
 
 
-def reporting_events(t: SourceTables, params: ReportParams, sources=VESSEL_SOURCES) -> DataFrame:
-    """Distinct (period, report licence, management area) of usable reports' events
-    in the window. Columns: pd_id, rep_lic_id, msfa_id, fishery_id, pd_start_dtt."""
-    reports = (t.catch_report.filter((F.col("crpt_flag") == 0) & F.col("cdsrc_cdsrc_id").isin(*sources))
-               .select(F.col("crpt_id").alias("crpt_crpt_id"), "pd_pd_id", "lic_lic_id"))
-    events = (t.fishing_event.select("crpt_crpt_id", F.col("fa_fa_id").alias("fa_id"))
-              .join(area_map(t), "fa_id")
-              .select("crpt_crpt_id", "msfa_id").distinct())
+@memoised
+def report_vessels(t: SourceTables, params: ReportParams) -> DataFrame:
+    """Usable reports of the window with the vessel in force at the period start.
+
+    Looked up once per distinct (licence, period start). Columns: crpt_id,
+    rep_lic_id, fishery_id, stratum, vessel_id.
+    """
+    reports = (t.catch_report.filter((F.col("crpt_flag") == 0) & F.col("cdsrc_cdsrc_id").isin(*VESSEL_SOURCES))
+               .select("crpt_id", "pd_pd_id", F.col("lic_lic_id").alias("rep_lic_id")).dropDuplicates(["crpt_id"]))
     spine = opening_spine(t, params, list_mode="exact", overlap=True).select(
         F.col("pd_id").alias("pd_pd_id"), F.col("fshry_fishery_id").alias("fishery_id"), "pd_start_dtt")
-    return (events.join(reports, "crpt_crpt_id")
-            .select("pd_pd_id", "lic_lic_id", "msfa_id").distinct()
-            .join(spine, "pd_pd_id")
-            .select(F.col("pd_pd_id").alias("pd_id"), F.col("lic_lic_id").alias("rep_lic_id"),
-                    "msfa_id", "fishery_id", "pd_start_dtt"))
+    heads = reports.join(spine, "pd_pd_id")
+    vessels = in_force(heads.select(F.col("rep_lic_id").alias("lic_id"), F.col("pd_start_dtt").alias("at")),
+                       t.licence_history, "vessel_id")
+    return (heads.join(vessels.withColumnsRenamed({"lic_id": "rep_lic_id", "at": "pd_start_dtt"}),
+                       ["rep_lic_id", "pd_start_dtt"], "left")
+            .select("crpt_id", "rep_lic_id", "fishery_id",
+                    temporal_stratum("pd_start_dtt", params.grain).alias("stratum"), "vessel_id"))
 
 
 @memoised
 def vessel_count(t: SourceTables, params: ReportParams) -> DataFrame:
     """Distinct vessels (in force at period start) per fishery, stratum, area and group.
 
-    Report licences join every group licence sharing the four attributes. A
-    stratum whose reports have no vessel on file is kept with a count of 0.
+    Events of usable reports are reduced to distinct (report, management area)
+    and joined to the report's vessel; report licences join every group licence
+    sharing the four attributes. A stratum whose reports have no vessel on
+    file is kept with a count of 0.
     Columns: fishery_id, stratum, msfa_id, lic_id, vessel_count.
     """
-    ev = reporting_events(t, params)
-    vessels = in_force(ev.select(F.col("rep_lic_id").alias("lic_id"), F.col("pd_start_dtt").alias("at")),
-                       t.licence_history, "vessel_id")
-    with_vessel = (ev.join(vessels.withColumnsRenamed({"lic_id": "rep_lic_id", "at": "pd_start_dtt"}),
-                           ["rep_lic_id", "pd_start_dtt"])
-                   .select("fishery_id", temporal_stratum("pd_start_dtt", params.grain).alias("stratum"),
-                           "msfa_id", "rep_lic_id", "vessel_id").distinct())
+    events = (t.fishing_event.select(F.col("crpt_crpt_id").alias("crpt_id"), F.col("fa_fa_id").alias("fa_id"))
+              .join(report_areas(t, params), "fa_id").select("crpt_id", "msfa_id").distinct())
+    with_vessel = (events.join(report_vessels(t, params), "crpt_id")
+                   .select("fishery_id", "stratum", "msfa_id", "rep_lic_id", "vessel_id").distinct())
     grouped = licence_groups_of(t.licence, with_vessel, lic_col="rep_lic_id")
     return (grouped.groupBy("fishery_id", "stratum", "msfa_id", F.col("group_lic_id").alias("lic_id"))
             .agg(F.countDistinct("vessel_id").alias("vessel_count")))

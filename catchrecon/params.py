@@ -33,7 +33,7 @@ class ReportParams:
     area_list       comma-separated management area numbers; None = all
     privacy         suppress catch of strata with fewer than 3 vessels/boat-days
     estimate_type   1 in-season, 2 post-season managers' records
-    grain           'year' or 'month' temporal stratum of the in-season report
+    grain           'year', 'month' or 'day' temporal stratum of the in-season report
     """
 
     start: str = "04/01/2020 00:00"

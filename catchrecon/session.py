@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "catchrecon.output.dir"
+OUTPUT_DIR_CONF = "spark.catchrecon.output.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -58,7 +58,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's written tables.
 
-    ``catchrecon.output.dir`` names the lake root; when unset the outputs go
+    ``spark.catchrecon.output.dir`` names the lake root; when unset the outputs go
     next to the checkpoints, which the cluster shares as well.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)

@@ -19,7 +19,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="catchrecon-test-ckpt-")
     out = tempfile.mkdtemp(prefix="catchrecon-test-out-")
     session = build_session("local[*]", 8, "catchrecon-tests",
-                            extra={"spark.checkpoint.dir": ckpt, "catchrecon.output.dir": out})
+                            extra={"spark.checkpoint.dir": ckpt, "spark.catchrecon.output.dir": out})
     yield session
     session.stop()
 

@@ -126,3 +126,11 @@ def test_month_grain_adds_up_to_years(spark, sf0001):
     yearly = reports.in_season_report_unsuppressed(spark, sf0001, p).select(*KEY, F.col("boat_days").alias("y"))
     j = by_year.join(yearly, [by_year[k].eqNullSafe(yearly[k]) for k in KEY])
     assert j.filter(F.abs(F.col("b") - F.col("y")) > 1e-9).count() == 0
+
+
+def test_area_list_modes(spark, sf0001):
+    p = ReportParams(area_list="23, 101")
+    in_season = {r.mgmt_area for r in reports.in_season_report_unsuppressed(spark, sf0001, p).collect()}
+    fisher = {r.mgmt_area for r in reports.fisher_reported_corrected(spark, sf0001, p).collect()}
+    assert in_season <= {23}
+    assert fisher <= {23, 101} and 23 in fisher
