@@ -4,8 +4,9 @@ For each cell without a record the prediction scales the fisher-reported
 effort of the cell (events of usable reports by member licences of the cell's
 group, in the cell's period and area) by the ratio of managers' to fishers'
 effort learned on cells that have both, per management area and group
-(falling back to the all-cells ratio). Cells without fisher effort get the
-mean recorded boat-days of their area, group and gear. Everything is
+(falling back to the all-cells ratio, a scalar subquery evaluated once).
+Cells without fisher effort get the mean recorded boat-days of their area,
+group and gear. Everything is
 aggregated per cell or per ratio key, then joined.
 """
 
@@ -33,23 +34,43 @@ def fisher_effort_by_cell(t: SourceTables) -> DataFrame:
             .agg(F.sum("fe_effort").alias("fisher_effort")))
 
 
-def boat_days_imputation(t: SourceTables, params: ReportParams) -> DataFrame:
-    cells = (cell_facts(t, params)
-             .select("pd_id", "opng_id", "fa_id", "gear", "lic_id", "mgmt_area", "ec", "has_tc")
-             .join(fisher_effort_by_cell(t), ["pd_id", "fa_id", "lic_id"], "left"))
-    known = cells.filter(F.col("has_tc").isNotNull() & F.col("ec").isNotNull())
+def imputation_cells(t: SourceTables, params: ReportParams) -> DataFrame:
+    """Expected cells with recorded boat-days (``ec``), the total-catch marker
+    (``has_tc``) and the fishers' effort of the cell."""
+    return (cell_facts(t, params)
+            .select("pd_id", "opng_id", "fa_id", "gear", "lic_id", "mgmt_area", "ec", "has_tc")
+            .join(fisher_effort_by_cell(t), ["pd_id", "fa_id", "lic_id"], "left"))
+
+
+def predict_boat_days(targets: DataFrame, known: DataFrame) -> DataFrame:
+    """Predict boat-days of ``targets`` from the recorded cells ``known``.
+
+    Both carry mgmt_area, lic_id, gear and fisher_effort; ``known`` also ``ec``.
+    Adds predicted_boat_days and method.
+    """
     both = known.filter(F.col("fisher_effort") > 0)
     ratio = both.groupBy("mgmt_area", "lic_id").agg((F.sum("ec") / F.sum("fisher_effort")).alias("ratio"))
-    overall = both.agg((F.sum("ec") / F.sum("fisher_effort")).alias("overall_ratio")).withColumn("_all", F.lit(1))
+    overall = both.agg((F.sum("ec") / F.sum("fisher_effort")).alias("overall_ratio")).scalar()
     mean_ec = known.groupBy("mgmt_area", "lic_id", "gear").agg(F.avg("ec").alias("mean_ec"))
-    missing = cells.filter(F.col("has_tc").isNull())
-    joined = (missing.join(ratio, ["mgmt_area", "lic_id"], "left").withColumn("_all", F.lit(1))
-              .join(F.broadcast(overall), "_all", "left")
+    joined = (targets.join(ratio, ["mgmt_area", "lic_id"], "left")
               .join(mean_ec, ["mgmt_area", "lic_id", "gear"], "left"))
-    r = F.coalesce(F.col("ratio"), F.col("overall_ratio"))
+    r = F.coalesce(F.col("ratio"), overall)
     use_fisher = (F.col("fisher_effort") > 0) & r.isNotNull()
-    return joined.select(
+    return joined.withColumns({
+        "predicted_boat_days": F.when(use_fisher, F.col("fisher_effort") * r).otherwise(F.col("mean_ec")),
+        "method": F.when(use_fisher, "fisher_effort_ratio").when(F.col("mean_ec").isNotNull(), "historical_mean")
+                   .otherwise("none")}).drop("ratio", "mean_ec")
+
+
+def boat_days_imputation(t: SourceTables, params: ReportParams) -> DataFrame:
+    """Predicted boat-days of the expected cells that have no effort record.
+
+    Columns: pd_id, opng_id, fa_id, gear, lic_id, mgmt_area, fisher_effort,
+    predicted_boat_days, method.
+    """
+    cells = imputation_cells(t, params)
+    known = cells.filter(F.col("has_tc").isNotNull() & F.col("ec").isNotNull())
+    missing = cells.filter(F.col("has_tc").isNull())
+    return predict_boat_days(missing, known).select(
         "pd_id", "opng_id", "fa_id", "gear", "lic_id", "mgmt_area", "fisher_effort",
-        F.when(use_fisher, F.col("fisher_effort") * r).otherwise(F.col("mean_ec")).alias("predicted_boat_days"),
-        F.when(use_fisher, "fisher_effort_ratio").when(F.col("mean_ec").isNotNull(), "historical_mean")
-         .otherwise("none").alias("method"))
+        "predicted_boat_days", "method")
