@@ -20,6 +20,7 @@ from catchrecon.operators.lookups import in_force
 from catchrecon.operators.spine import (date_window_filter, fishery_list_filter,
                                         opening_areas, opening_licences)
 from catchrecon.params import ReportParams
+from catchrecon.session import materialise
 from catchrecon.sources.tables import SourceTables, memoised
 
 FISHER_SOURCES = (3, 9)
@@ -225,13 +226,22 @@ def resolve_duplicates(rows: DataFrame, keys=DEDUPE_KEYS) -> DataFrame:
 
 
 def duplicate_report_resolution(t: SourceTables, params: ReportParams) -> DataFrame:
-    kept = resolve_duplicates(duplicate_candidates(t, params))
+    """Events kept by duplicate resolution, with their selection flag.
+
+    The candidates are read by the group flags and by the join back, so they
+    are materialised once.
+    """
+    kept = resolve_duplicates(materialise(duplicate_candidates(t, params)))
     return kept.select("fe_id", "licence_area", "licence", "fa_id", "data_source", "fe_effort",
                        "selection_flag")
 
 
 def fisher_reported_deduplicated(t: SourceTables, params: ReportParams) -> DataFrame:
-    """Fisher-reported estimate over the events duplicate resolution keeps."""
-    detail = fisher_catch_detail(t, params)
+    """Fisher-reported estimate over the events duplicate resolution keeps.
+
+    The event detail feeds the candidates, the group flags and the report, so
+    it is materialised once.
+    """
+    detail = materialise(fisher_catch_detail(t, params))
     kept = resolve_duplicates(duplicate_candidates(t, params, detail)).select("fe_id").distinct()
     return fisher_reported_report(t, params, detail.join(kept, "fe_id", "left_semi"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from catchrecon.operators.in_season import cell_facts
 from catchrecon.operators.lookups import licence_groups_of
 from catchrecon.params import ReportParams
+from catchrecon.session import materialise
 from catchrecon.sources.tables import SourceTables
 
 
@@ -68,7 +69,7 @@ def boat_days_imputation(t: SourceTables, params: ReportParams) -> DataFrame:
     Columns: pd_id, opng_id, fa_id, gear, lic_id, mgmt_area, fisher_effort,
     predicted_boat_days, method.
     """
-    cells = imputation_cells(t, params)
+    cells = materialise(imputation_cells(t, params))
     known = cells.filter(F.col("has_tc").isNotNull() & F.col("ec").isNotNull())
     missing = cells.filter(F.col("has_tc").isNull())
     return predict_boat_days(missing, known).select(

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.catchrecon.output.dir"
 
@@ -55,6 +55,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one job reads an expensive intermediate from several branches
+    whose plans differ after pruning (so no exchange is reused): the source
+    tables are scanned once, the lineage is cut, and a lost executor re-reads
+    the checkpoint instead of recomputing it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's written tables.
 
