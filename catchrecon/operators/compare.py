@@ -98,3 +98,27 @@ def annual_totals_by_source(combined: DataFrame) -> DataFrame:
     return (combined.groupBy("source", "fishery", "year")
             .agg(F.count(F.lit(1)).alias("strata"), F.sum("boat_days").alias("boat_days"),
                  *[F.sum(c).alias(c) for c in CATCH_COLUMNS]))
+
+
+POST_SEASON = "Post-season"
+REVISED_MEASURES = ("vessel_count", "boat_days") + tuple(CATCH_COLUMNS)
+
+
+def post_season_revision(in_season: DataFrame, post_season: DataFrame) -> DataFrame:
+    """How far the managers' post-season figures move from the in-season ones.
+
+    Per stratum and measure (vessel count, boat-days and the 12 catch sums):
+    the in-season value, the post-season value (NULL where that report has no
+    row or the value is NULL) and post-season minus in-season. The two reports
+    are stacked and grouped, so strata found in only one report are kept and
+    NULL key parts group together.
+    """
+    def long(report: DataFrame, source: str) -> DataFrame:
+        return (report.select(*STRATUM, *[F.col(m).cast("double").alias(m) for m in REVISED_MEASURES])
+                .unpivot(list(STRATUM), list(REVISED_MEASURES), "measure", "value")
+                .withColumn("source", F.lit(source)))
+    stacked = long(in_season, IN_SEASON).unionByName(long(post_season, POST_SEASON))
+    return (stacked.groupBy(*STRATUM, "measure")
+            .agg(_side_sum(IN_SEASON, "value").alias("in_season"),
+                 _side_sum(POST_SEASON, "value").alias("post_season"))
+            .withColumn("change", F.col("post_season") - F.col("in_season")))

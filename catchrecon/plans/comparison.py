@@ -20,6 +20,13 @@ def _reports(spark: SparkSession, source_dir: str, params: ReportParams):
     return in_season.in_season_report(t, params), fisher.fisher_reported_report(t, params)
 
 
+def post_season_vs_in_season(spark, source_dir, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per stratum and measure: managers' in-season and post-season values and the change."""
+    t = open_sources(spark, source_dir)
+    return compare.post_season_revision(in_season.in_season_report(t, params),
+                                        in_season.in_season_report(t, params.with_(estimate_type=2)))
+
+
 def combined_estimates(spark, source_dir, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Both reports on one schema: source, pfma (text), year (double)."""
     return compare.combined_estimates(*_reports(spark, source_dir, params))
