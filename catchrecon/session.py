@@ -11,16 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "spark.catchrecon.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "catchrecon", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
-    AQE stays on so shuffle partitions are coalesced and skewed join
-    partitions are split at run time; the UI is off (no server).
+    ``master`` and ``shuffle_partitions`` are left to the cluster (spark-submit,
+    defaults file) unless given, as in local tests: on a cluster the initial
+    shuffle partition count should be sized to the input (about one per
+    128-256 MB shuffled) and AQE coalesces what turns out small. AQE stays on
+    so skewed join partitions are split at run time; the UI is off (no server).
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
