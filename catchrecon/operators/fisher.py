@@ -130,11 +130,16 @@ def opening_rows(t: SourceTables, params: ReportParams) -> DataFrame:
 
 
 def _rollup(joined: DataFrame, weight: str | None) -> DataFrame:
+    """Stratum totals in two aggregations: per (stratum, licence) first, then
+    per stratum, so the distinct licence count needs no row expansion and the
+    event-level shuffle carries one partial row per licence and map task."""
     w = F.col(weight) if weight else F.lit(1)
-    return (joined.groupBy("fishery", "licence_area", F.year("day").alias("calendar_year"), "mgmt_area")
-            .agg(F.countDistinct("licence").alias("vessel_count"),
-                 F.sum(F.col("fe_effort") * w).alias("boat_days"),
-                 *resum(weight=weight))
+    per_licence = (joined.groupBy("fishery", "licence_area", F.year("day").alias("calendar_year"),
+                                  "mgmt_area", "licence")
+                   .agg(F.sum(F.col("fe_effort") * w).alias("boat_days"), *resum(weight=weight)))
+    return (per_licence.groupBy("fishery", "licence_area", "calendar_year", "mgmt_area")
+            .agg(F.count("licence").alias("vessel_count"), F.sum("boat_days").alias("boat_days"),
+                 *resum())
             .select("fishery", F.lit(ESTIMATE_TYPE).alias("estimate_type"), "licence_area",
                     "calendar_year", "mgmt_area", "vessel_count", "boat_days", *CATCH_COLUMNS,
                     F.lit(None).cast("string").alias("notes")))
