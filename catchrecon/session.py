@@ -19,7 +19,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     defaults file) unless given, as in local tests: on a cluster the initial
     shuffle partition count should be sized to the input (about one per
     128-256 MB shuffled) and AQE coalesces what turns out small. AQE stays on
-    so skewed join partitions are split at run time; the UI is off (no server).
+    so skewed join partitions are split at run time; Spark removes the
+    checkpoints of intermediates once they are no longer referenced; the UI is
+    off (no server).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.constraintPropagation.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
