@@ -129,14 +129,19 @@ def opening_rows(t: SourceTables, params: ReportParams) -> DataFrame:
                     "opng_desc", "opng_cat"))
 
 
-def _rollup(joined: DataFrame, weight: str | None) -> DataFrame:
-    """Stratum totals in two aggregations: per (stratum, licence) first, then
-    per stratum, so the distinct licence count needs no row expansion and the
-    event-level shuffle carries one partial row per licence and map task."""
+def licence_partials(joined: DataFrame, weight: str | None) -> DataFrame:
+    """Sums per (stratum, licence): boat-days and the 12 catch sums.
+
+    Additive: partials of disjoint event sets (or catch-line sets) sum to the
+    partial of their union, as long as an event's effort enters only once.
+    """
     w = F.col(weight) if weight else F.lit(1)
-    per_licence = (joined.groupBy("fishery", "licence_area", F.year("day").alias("calendar_year"),
-                                  "mgmt_area", "licence")
-                   .agg(F.sum(F.col("fe_effort") * w).alias("boat_days"), *resum(weight=weight)))
+    return (joined.groupBy("fishery", "licence_area", F.year("day").alias("calendar_year"),
+                           "mgmt_area", "licence")
+            .agg(F.sum(F.col("fe_effort") * w).alias("boat_days"), *resum(weight=weight)))
+
+
+def _strata(per_licence: DataFrame) -> DataFrame:
     return (per_licence.groupBy("fishery", "licence_area", "calendar_year", "mgmt_area")
             .agg(F.count("licence").alias("vessel_count"), F.sum("boat_days").alias("boat_days"),
                  *resum())
@@ -145,6 +150,21 @@ def _rollup(joined: DataFrame, weight: str | None) -> DataFrame:
                     F.lit(None).cast("string").alias("notes")))
 
 
+def strata_from_partials(partials: DataFrame) -> DataFrame:
+    """The 20-column stratum rows from per-licence partials that may repeat a
+    (stratum, licence), e.g. one set per micro-batch."""
+    merged = (partials.groupBy("fishery", "licence_area", "calendar_year", "mgmt_area", "licence")
+              .agg(F.sum("boat_days").alias("boat_days"), *resum()))
+    return _strata(merged)
+
+
+def _rollup(joined: DataFrame, weight: str | None) -> DataFrame:
+    """Stratum totals in two aggregations: per (stratum, licence) first, then
+    per stratum, so the distinct licence count needs no row expansion and the
+    event-level shuffle carries one partial row per licence and map task."""
+    return _strata(licence_partials(joined, weight))
+
+
 def _area_filter(detail: DataFrame, params: ReportParams) -> DataFrame:
     return apply_filter(detail, id_filter("mgmt_area", params.area_list, "tolerant"))
 
@@ -159,14 +179,21 @@ def fisher_reported_report(t: SourceTables, params: ReportParams,
     row counts (an event counts once under each listed group licence). Catch
     of a repeated report row counts each time; an event's effort counts once.
     """
-    detail = _area_filter(detail if detail is not None else fisher_catch_detail(t, params), params)
+    detail = detail if detail is not None else fisher_catch_detail(t, params)
+    return order_report(_rollup(opening_join(t, params, detail), "mult"))
+
+
+def opening_join(t: SourceTables, params: ReportParams, detail: DataFrame) -> DataFrame:
+    """Event detail (listed areas only) joined to its opening rows on opening,
+    day and area, each distinct opening row set carried as a multiplicity
+    ``mult``."""
+    detail = _area_filter(detail, params)
     op = (opening_rows(t, params)
           .groupBy("opng_id", "day", "fa_id", "fishery", "licence_area")
           .agg(F.count(F.lit(1)).alias("mult")))
     ev = (detail.select("opng_id", F.col("pd_start_dtt").alias("day"), "fa_id", "mgmt_area", "licence",
                         "fe_effort", *CATCH_COLUMNS))
-    joined = ev.join(op, ["opng_id", "day", "fa_id"])
-    return order_report(_rollup(joined, "mult"))
+    return ev.join(op, ["opng_id", "day", "fa_id"])
 
 
 def fisher_reported_corrected(t: SourceTables, params: ReportParams) -> DataFrame:

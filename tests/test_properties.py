@@ -46,6 +46,32 @@ def test_suppression_changes_only_catch_and_notes(spark, sf0001):
     assert changed > 0
 
 
+def _split_catch_lines(src: str, dst, parts: int) -> str:
+    """A copy of the source folder whose catch lines are ``parts`` files, rows
+    dealt round-robin so an event's lines arrive in different files."""
+    import os
+
+    import pyarrow.parquet as pq
+    dst.mkdir()
+    for name in os.listdir(src):
+        if name.endswith(".parquet") and name != "catch_line.parquet":
+            os.symlink(os.path.join(src, name), dst / name)
+    lines = pq.read_table(os.path.join(src, "catch_line.parquet"))
+    (dst / "catch_line.parquet").mkdir()
+    for k in range(parts):
+        rows = list(range(k, lines.num_rows, parts))
+        pq.write_table(lines.take(rows), dst / "catch_line.parquet" / f"part-{k}.parquet")
+    return str(dst)
+
+
+def test_streaming_report_over_several_batches(spark, sf0001, tmp_path):
+    src = _split_catch_lines(sf0001, tmp_path / "src", 3)
+    batch = _rows(reports.fisher_reported_report(spark, sf0001))
+    stream = _rows(streaming.streaming_fisher_report(spark, src, run_dir=str(tmp_path / "stream")))
+    cols = list(batch[0])
+    assert as_multiset(stream, cols) == as_multiset(batch, cols)
+
+
 def test_streaming_report_equals_batch(spark, sf0001, tmp_path):
     batch = _rows(reports.fisher_reported_report(spark, sf0001))
     run_dir = str(tmp_path / "stream")
