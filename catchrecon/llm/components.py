@@ -1,0 +1,44 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from catchrecon.llm.staging import stage
+
+
+def _lowest_neighbour(links: DataFrame) -> DataFrame:
+    """Each link (a, b) with the lowest node among a and its neighbours, as ``low``."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    return links.join(lowest, "a").withColumn("low", F.least("a", "low"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every linked node with the lowest node that it reaches.
+
+    ``links`` has long columns ``a`` and ``b``; direction, repeats and self-links don't
+    matter, and links with a null end are left out. Returns ``node`` and ``component``
+    for each node that has a link to another one; no links give an empty table.
+
+    Each pass hangs every node's higher neighbours, then its lower ones, on the lowest
+    node around it, until all components are stars. Only sums per node and links move;
+    no component is gathered in one task.
+    """
+    links = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        higher = _lowest_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lower = _lowest_neighbour(higher)
+        links = stage(
+            lower.select("a", F.col("low").alias("b"))
+            .unionByName(lower.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
+            .distinct()
+        )
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        before = state
