@@ -114,52 +114,60 @@ class LanguageModel:
         )
 
 
-def _build(runs) -> LanguageModel:
-    """Context trees from the counted byte runs, a pandas frame of label, run and n."""
-    languages = sorted(runs["label"].unique())
+def _build(runs: pa.Table) -> LanguageModel:
+    """Context trees from the counted byte runs: label, run and n."""
+    labels = runs["label"].combine_chunks().dictionary_encode()
+    order = np.argsort(np.array(labels.dictionary.to_pylist(), object))
+    languages = [labels.dictionary[int(k)].as_py() for k in order]
+    label = np.argsort(order)[labels.indices.to_numpy()] if languages else np.empty(0, int)
     run, n = runs["run"].to_numpy(), runs["n"].to_numpy()
-    label = np.searchsorted(languages, runs["label"].to_numpy().astype(str))
-    contexts = []
-    for depth in range(ORDER + 1):
-        values, where = np.unique((run >> 8) & ((1 << 8 * depth) - 1), return_inverse=True)
-        total = np.bincount(where, n)
-        contexts += zip((-total).tolist(), [depth] * len(values), values.tolist(), strict=True)
-    kept = sorted(contexts)[:MAX_CONTEXTS]  # a shorter context is at least as frequent, so it comes first
-    kept.sort(key=lambda c: c[1])
+
+    # The contexts of each length, packed like runs; a shorter context is at least as frequent as those it ends.
+    grouped = [np.unique((run >> 8) & ((1 << 8 * depth) - 1), return_inverse=True) for depth in range(ORDER + 1)]
+    contexts = [(-total, depth, value) for depth, (values, of) in enumerate(grouped) for total, value in zip(np.bincount(of, n).tolist(), values.tolist(), strict=True)]
+    kept = sorted(sorted(contexts)[:MAX_CONTEXTS], key=lambda context: context[1])
     ids = {(depth, value): k for k, (_, depth, value) in enumerate(kept)}
 
+    # Entries from ``size`` on are contexts that can't grow any more; each leads to itself.
     size = len(kept)
-    step = np.repeat(np.arange(size, 2 * size, dtype=np.int32), ALPHABET)
-    parents = np.zeros(size, np.int64)
+    stay = np.repeat(np.arange(size, 2 * size, dtype=np.int32), ALPHABET)
+    step, parents = np.concatenate([stay, stay]), np.zeros(size, np.int64)
     for (depth, value), k in ids.items():
         if depth:
-            earlier, shorter = value >> 8 * (depth - 1), value & ((1 << 8 * (depth - 1)) - 1)
-            parents[k] = ids[depth - 1, shorter]
-            step[parents[k] * ALPHABET + earlier] = k
-    step = np.concatenate([step, np.repeat(np.arange(size, 2 * size, dtype=np.int32), ALPHABET)])
-
-    counts = np.zeros((len(languages), size, ALPHABET))
-    for depth in range(ORDER + 1):
-        values, where = np.unique((run >> 8) & ((1 << 8 * depth) - 1), return_inverse=True)
-        node = np.array([ids.get((depth, v), -1) for v in values.tolist()])[where]
-        np.add.at(counts, (label[node >= 0], node[node >= 0], run[node >= 0] & 0xFF), n[node >= 0])
-    chances = np.full_like(counts, 1 / ALPHABET)
-    for k in range(size):
-        lower = chances[:, parents[k]] if k else chances[:, 0]
-        seen = counts[:, k] > 0
-        kinds, total = seen.sum(axis=1, keepdims=True), counts[:, k].sum(axis=1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
-        unseen = np.where(seen, 0, lower)
-        chances[:, k] = np.where(seen, counts[:, k] / np.maximum(total + kinds, 1), escape * unseen / np.maximum(unseen.sum(axis=1, keepdims=True), 1e-300))
-    costs = np.round(-np.log2(np.maximum(chances, 1e-30)) * UNIT).astype(np.int32).reshape(len(languages), -1)
+            parents[k] = ids[depth - 1, value & ((1 << 8 * (depth - 1)) - 1)]
+            step[parents[k] * ALPHABET + (value >> 8 * (depth - 1))] = k
+
+    costs = np.zeros((len(languages), size * ALPHABET), np.int32)
+    nodes = [np.array([ids.get((depth, value), -1) for value in values.tolist()], np.int64)[of] for depth, (values, of) in enumerate(grouped)]
+    for language in range(len(languages)):
+        counts = np.zeros((size, ALPHABET))
+        for node in nodes:
+            known = (node >= 0) & (label == language)
+            np.add.at(counts, (node[known], run[known] & 0xFF), n[known])
+        costs[language] = np.round(-np.log2(np.maximum(_chances(counts, parents), 1e-30)) * UNIT).ravel()
     return LanguageModel(languages, step, costs)
 
 
+def _chances(counts: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Each byte's chance in each context; a context comes after the shorter one, its parent."""
+    chances = np.full_like(counts, 1 / ALPHABET)
+    for k, seen in enumerate(counts > 0):
+        lower, kinds, total = chances[parents[k]], seen.sum(), counts[k].sum()
+        if kinds:
+            escape = np.where(seen, 0, lower)
+            left = escape.sum()
+            share = kinds / (total + kinds) if left > 0 else 0.0  # nothing to escape to once all bytes are seen
+            chances[k] = counts[k] / total * (1 - share) + escape * (share / max(left, 1e-300))
+        else:
+            chances[k] = lower
+    return chances
+
+
 def train_language_model(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on at most ``rows`` labelled documents: ``docs`` has doc_id and text, ``labelled`` doc_id and label."""
     sample = labelled_sample(docs, labelled, rows)
     counted = sample.mapInArrow(_count_runs, "label string, run long, n long").groupBy("label", "run").agg(F.sum("n").alias("n"))
-    return _build(counted.orderBy(F.desc("n"), "label", "run").limit(MAX_RUNS).toPandas())
+    return _build(counted.orderBy(F.desc("n"), "label", "run").limit(MAX_RUNS).toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
