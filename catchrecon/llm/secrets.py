@@ -23,6 +23,8 @@ PATTERNS = (
 RANDOM_KIND, RANDOM_RUN = "random", r"[A-Za-z0-9+/_-]{20,}"
 #: Log-likelihood ratio (natural) from which a run is a random string, for each character.
 LEAST_RATIO = 0.25
+#: Transitions that a character's overall frequency counts for.
+PRIOR = 8
 
 #: Ordinary identifiers and long words, to learn their transitions from.
 IDENTIFIERS = """
@@ -54,8 +56,8 @@ def labelled_tokens(spark: SparkSession) -> DataFrame:
 def train_markov_ratio(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each pair of ASCII characters, at 128 * first + second.
 
-    ``samples`` has token and random (whether it is a random string). Unseen pairs count half;
-    without samples of both kinds, all ratios are 0.
+    ``samples`` has token and random (whether it is a random string). Without samples of both kinds, all
+    ratios are 0.
     """
     letters = F.filter(F.split("token", ""), lambda c: (c != "") & (F.ascii(c) < 128) & (F.ascii(c) > 0))
     pairs = F.zip_with(letters, F.slice(letters, 2, F.size(letters)), lambda a, b: F.ascii(a) * 128 + F.ascii(b))
@@ -67,13 +69,25 @@ def train_markov_ratio(samples: DataFrame) -> list[float]:
     if not (seen[True] and seen[False]):
         return ratios
     symbols = sorted({c for pairs in seen.values() for pair in pairs for c in divmod(pair, 128)})
-    for first in symbols:
-        rows = {kind: [found[first * 128 + second] + 0.5 for second in symbols] for kind, found in seen.items()}
-        for second, random, ordinary in zip(symbols, rows[True], rows[False], strict=True):
-            ratios[first * 128 + second] = math.log(random / sum(rows[True])) - math.log(ordinary / sum(rows[False]))
+    chances = {kind: _transitions(pairs, symbols) for kind, pairs in seen.items()}
+    for pair, chance in chances[True].items():
+        ratios[pair] = math.log(chance / chances[False][pair])
     return ratios
 
 
+def _transitions(pairs: Counter, symbols: list[int]) -> dict[int, float]:
+    """The chance of each second character after a first one; pairs seen seldom lean on how frequent the second one is."""
+    after, overall = Counter(), Counter()
+    for pair, n in pairs.items():
+        after[pair // 128] += n
+        overall[pair % 128] += n
+    total = sum(overall.values()) + len(symbols) / 2
+    return {
+        128 * a + b: (pairs[128 * a + b] + PRIOR * (overall[b] + 0.5) / total) / (after[a] + PRIOR)
+        for a in symbols for b in symbols
+    }
+
+
 def _ratio(token: Column, ratios: Column) -> Column:
     """Log-likelihood ratio of a token for each of its characters."""
     letters = F.transform(F.split(token, ""), lambda c: F.ascii(c))
