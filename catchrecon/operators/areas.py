@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchrecon.functions.joins import checked_broadcast
 from catchrecon.session import checkpoint_dir
 
 MGMT_AREA_PATTERN = r"^management area ([0-9]+)$"
@@ -39,7 +38,7 @@ def area_map(t) -> DataFrame:
     The area table is small and does not grow with the data; its size is
     still checked before broadcasting. Built once per source set.
     """
-    return t.memo("area_map", lambda: checked_broadcast(area_rollup(t.fishry_area)))
+    return t.memo("area_map", lambda: area_rollup(t.fishry_area))
 
 
 def area_root_resolution(fishry_area: DataFrame) -> DataFrame:

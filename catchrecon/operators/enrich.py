@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchrecon.functions.joins import checked_broadcast
 from catchrecon.functions.species import SPECIES_NAMES
 from catchrecon.operators.compare import long_catch
 
@@ -55,7 +54,7 @@ def species_share(long_labelled: DataFrame, digits: int = 1) -> DataFrame:
                 .withColumnRenamed("calendar_year", "_y_calendar_year"))
     on_stratum = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in STRATUM]
     joined = (kept.join(per_stratum, on_stratum)
-              .join(checked_broadcast(per_year), F.col("calendar_year").eqNullSafe(F.col("_y_calendar_year")), "left"))
+              .join(per_year, F.col("calendar_year").eqNullSafe(F.col("_y_calendar_year")), "left"))
     return joined.select(
         *STRATUM, "species", "catch",
         _guarded_pct(F.col("catch"), F.col("_stratum_total"), digits).alias("stratum_pct"),

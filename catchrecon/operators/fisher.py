@@ -18,7 +18,8 @@ from catchrecon.operators.areas import area_map
 from catchrecon.operators.in_season import order_report
 from catchrecon.operators.lookups import in_force
 from catchrecon.operators.spine import (date_window_filter, fishery_list_filter,
-                                        opening_areas, opening_licences)
+                                        opening_areas, opening_licences,
+                                         opening_category)
 from catchrecon.params import ReportParams
 from catchrecon.session import materialise
 from catchrecon.sources.tables import SourceTables, memoised
@@ -215,18 +216,19 @@ def source_code(col: str = "data_source"):
 
 def duplicate_candidates(t: SourceTables, params: ReportParams,
                          detail: DataFrame | None = None) -> DataFrame:
-    """Usable events joined to their opening rows on opening, period start day and
-    area (the input of duplicate resolution)."""
+    """Usable events of any fishery with the category rows of their opening, once per
+    entry of the opening's areas that names the event's (the input of duplicate
+    resolution). Events of periods that start later than midnight are left out."""
     detail = detail if detail is not None else fisher_catch_detail(t, params)
-    op = opening_rows(t, params).select("opng_id", "day", "fa_id", "fishery", "licence_area",
-                                        "opng_desc", "opng_cat")
-    ev = detail.select("fe_id", "opng_id", F.col("pd_start_dtt").cast("date").alias("start_day"), "fa_id",
-                       "licence", "data_source", "fe_effort")
-    return ev.join(op.withColumn("start_day", F.col("day").cast("date")).drop("day"),
-                   ["opng_id", "start_day", "fa_id"])
+    areas = opening_areas(t.fishry_opening.select("opng_id", "areas")).select("opng_id", "fa_id")
+    names = t.fishry_area.select("fa_id", "fa_nme").dropDuplicates(["fa_id"])
+    events = detail.filter(F.date_trunc("day", "pd_start_dtt") == F.col("pd_start_dtt")).select(
+        "fe_id", "opng_id", "pd_start_dtt", "fa_id", "licence", "data_source", "fe_effort")
+    return (events.join(areas, ["opng_id", "fa_id"]).join(opening_category(t).drop("lic_id"), "opng_id")
+            .join(names, "fa_id"))
 
 
-DEDUPE_KEYS = ("fishery", "licence_area", "opng_desc", "opng_cat", "licence", "start_day", "fa_id")
+DEDUPE_KEYS = ("fishery", "opng_cat", "opng_desc", "opng_id", "pd_start_dtt", "fa_nme", "licence")
 
 
 def resolve_duplicates(rows: DataFrame, keys=DEDUPE_KEYS) -> DataFrame:

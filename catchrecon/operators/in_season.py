@@ -77,13 +77,15 @@ def effort_by_cell(t: SourceTables, estimate_type: int) -> DataFrame:
     """Effort records of one estimate type, aggregated on the cell keys.
 
     Columns: pd_id, fa_id, gear, lic_id, ec (sum of efrt_cnt), has_tc (some
-    record has a total-catch row), n_match (total-catch rows of a salmon
-    species and maturity 1-3) and the 12 catch sums.
+    record has a total-catch row), n_mature (total-catch rows of maturity 1-3),
+    n_match (those of a salmon species) and the 12 catch sums.
     """
     tc = t.total_catch
-    in_scope = F.col("species_species_cde").isin(*SALMON_CODES) & F.col("mat_mat_cde").isin(1, 2, 3)
+    mature = F.col("mat_mat_cde").isin(1, 2, 3)
+    in_scope = F.col("species_species_cde").isin(*SALMON_CODES) & mature
     per_record = (tc.groupBy("efrt_id")
                   .agg(F.count(F.lit(1)).alias("n_tc"),
+                       F.count(F.when(mature, F.lit(1))).alias("n_mature"),
                        F.count(F.when(in_scope, F.lit(1))).alias("n_match"),
                        *catch_sums("species_species_cde", "catch_disposition_id", "totctch_cnt",
                                    extra="mat_mat_cde IN (1, 2, 3)")))
@@ -95,7 +97,7 @@ def effort_by_cell(t: SourceTables, estimate_type: int) -> DataFrame:
             .groupBy(*CELL_KEYS)
             .agg(F.sum("efrt_cnt").alias("ec"),
                  F.max(F.coalesce(F.col("n_tc"), F.lit(0)) > 0).alias("has_tc"),
-                 F.sum(F.coalesce(F.col("n_match"), F.lit(0))).alias("n_match"),
+                 *[F.sum(F.coalesce(F.col(n), F.lit(0))).alias(n) for n in ("n_mature", "n_match")],
                  *resum()))
 
 
@@ -108,13 +110,13 @@ def cell_facts(t: SourceTables, params: ReportParams) -> DataFrame:
 @memoised
 def stratum_measures(t: SourceTables, params: ReportParams) -> DataFrame:
     """Per stratum: boat_days (NULL when no record), missing_ef, missing_tc,
-    n_match and the 12 catch sums (NULL when no total-catch row)."""
+    n_mature, n_match and the 12 catch sums (NULL when no total-catch row)."""
     cells = cell_facts(t, params)
     return (cells.groupBy("fishery_id", "stratum", "msfa_id", "mgmt_area", "lic_id", "lic_grp_nme")
             .agg(F.sum("ec").alias("boat_days"),
                  F.max(F.when(F.col("has_tc").isNull(), 1).otherwise(0)).alias("missing_ef"),
                  F.max(F.when(F.coalesce(F.col("has_tc"), F.lit(False)), 0).otherwise(1)).alias("missing_tc"),
-                 F.sum(F.coalesce(F.col("n_match"), F.lit(0))).alias("n_match"),
+                 *[F.sum(F.coalesce(F.col(n), F.lit(0))).alias(n) for n in ("n_mature", "n_match")],
                  *resum()))
 
 
@@ -126,8 +128,9 @@ def effort_summary(t: SourceTables, params: ReportParams) -> DataFrame:
 
 
 def species_catch_estimated(t: SourceTables, params: ReportParams) -> DataFrame:
-    """Managers' kept and released salmon per stratum (strata with catch rows only)."""
-    m = stratum_measures(t, params).filter(F.col("n_match") > 0)
+    """Managers' kept and released salmon per stratum (strata with catch
+    rows of maturity 1-3 only, whatever their species)."""
+    m = stratum_measures(t, params).filter(F.col("n_mature") > 0)
     return m.select("fishery_id", F.col("stratum").alias("calendar_year"), "mgmt_area", "lic_id",
                     *zero_filled())
 
@@ -176,7 +179,8 @@ def stratum_table(t: SourceTables, params: ReportParams) -> DataFrame:
     """All in-season strata before the empty-stratum rule, with unsuppressed measures.
 
     Columns: fishery, licence_area, stratum, mgmt_area, vessel_count,
-    boat_days, 12 catch columns (0 when none), missing_ef, missing_tc.
+    boat_days, 12 catch columns (0 when none, all NULL without any salmon row
+    of maturity 1-3), missing_ef, missing_tc.
     """
     m = stratum_measures(t, params)
     vc = vessel_count(t, params)
@@ -185,7 +189,8 @@ def stratum_table(t: SourceTables, params: ReportParams) -> DataFrame:
             .select("fishery", F.col("lic_grp_nme").alias("licence_area"), "stratum", "mgmt_area",
                     F.coalesce(F.col("vessel_count"), F.lit(0)).cast("long").alias("vessel_count"),
                     F.coalesce(F.col("boat_days"), F.lit(0.0)).alias("boat_days"),
-                    *zero_filled(),
+                    *[F.when(F.col("n_match") > 0, filled).alias(name)
+                      for name, filled in zip(CATCH_COLUMNS, zero_filled(), strict=True)],
                     "missing_ef", "missing_tc"))
 
 

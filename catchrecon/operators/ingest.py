@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger(__name__)
+
 _LEGACY = r"^\s*([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\s*$"
 # Two-digit years from this value up belong to the 1900s (69 -> 1969).
 CENTURY_PIVOT = 69
@@ -30,14 +33,18 @@ def parse_legacy_date(col: str) -> Column:
 
 def ingest_legacy_dates(df: DataFrame, cols: dict[str, str], load_ts: _dt.datetime | None = None) -> DataFrame:
     """Parse legacy date columns (``{text column: output column}``), add an ``ok``
-    flag per row (all parsed) and one UTC load timestamp for the whole load."""
-    stamp = load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    flag per row (all parsed) and one load timestamp for the whole load. The
+    number of rows that failed is logged as a warning."""
+    stamp = load_ts or _dt.datetime.now(_dt.timezone.utc)
     out = df.withColumns({dst: parse_legacy_date(src) for src, dst in cols.items()})
     ok = F.lit(True)
     for dst in cols.values():
         ok = ok & F.col(dst).isNotNull()
-    return (out.withColumn("ok", ok)
-            .withColumn("load_ts", F.lit(stamp).cast("timestamp")))
+    ingested = out.withColumn("ok", ok).withColumn("load_ts", F.lit(stamp).cast("timestamp"))
+    failures = count_failures(ingested)
+    if failures:
+        LOG.warning("%d rows have dates in %s that can't be parsed", failures, ", ".join(cols))
+    return ingested
 
 
 def count_failures(ingested: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catchrecon.operators import audits, imputation, stats
 from catchrecon.params import DEFAULT_PARAMS, ReportParams
-from catchrecon.session import output_dir
+from catchrecon.session import fresh_dir
 from catchrecon.sources.schemas import SOURCE_TABLES
 from catchrecon.sources.sinks import read_table, write_table
 from catchrecon.plans.common import open_sources
@@ -24,7 +24,7 @@ def repeated_row_audit(spark: SparkSession, source_dir: str, side_dir: str | Non
     """Counts of exact repeats per table; the repeated rows with their copies are
     written to a side table per relation."""
     summary, repeated = audits.repeated_row_audit(open_sources(spark, source_dir))
-    base = (side_dir or output_dir(spark, "repeated_rows")).rstrip("/")
+    base = (side_dir or fresh_dir(spark, "repeated_rows")).rstrip("/")
     for name, df in repeated.items():
         write_table(df, f"{base}/{name}")
     return summary
@@ -38,7 +38,7 @@ def report_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None
     """Write clean reports and quarantined reports (with reason); return the
     quarantined (crpt_id, reason)."""
     classified = audits.classify_reports(open_sources(spark, source_dir))
-    base = (out_dir or output_dir(spark, "report_quarantine")).rstrip("/")
+    base = (out_dir or fresh_dir(spark, "report_quarantine")).rstrip("/")
     stored = read_table(spark, write_table(classified, f"{base}/classified"))
     write_table(stored.filter(F.col("reason").isNull()).drop("reason"), f"{base}/clean")
     quarantined = stored.filter(F.col("reason").isNotNull())
@@ -105,7 +105,7 @@ def source_load_audit(spark: SparkSession, source_dir: str, lake_dir: str | None
     """Load every source with its fixed schema (failing on missing columns),
     write it to the lake and report row counts, distinct rows and NULL keys of
     the stored copies."""
-    lake = (lake_dir or output_dir(spark, "lake")).rstrip("/")
+    lake = (lake_dir or fresh_dir(spark, "lake")).rstrip("/")
     parts = []
     for name in SOURCE_TABLES:
         stored = read_table(spark, write_table(read_source(spark, source_dir, name), f"{lake}/{name}"))
@@ -122,7 +122,7 @@ def source_snapshot_extract(spark: SparkSession, source_dir: str, lake_dir: str
     :func:`catchrecon.sources.read_jdbc_source`, which splits each read into
     parallel key-range queries. Returns table_name, row_count, path.
     """
-    lake = (lake_dir or output_dir(spark, "snapshot")).rstrip("/")
+    lake = (lake_dir or fresh_dir(spark, "snapshot")).rstrip("/")
     read = reader or (lambda s, name: read_source(s, source_dir, name))
     parts = []
     for name in SOURCE_TABLES:

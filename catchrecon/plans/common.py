@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from catchrecon.session import own_session
 from catchrecon.sources.tables import SourceTables
 
-# Runtime SQL settings the jobs rely on. Constraint propagation is off: the
+# SQL settings the jobs plan with, in a session of their own. Constraint propagation is off: the
 # report plans carry many derived predicates over the same columns, and
 # inferring constraints from them costs far more planning time than the few
 # filters it could add (every filter the jobs need is written explicitly).
@@ -18,6 +19,4 @@ JOB_SQL_CONF = {
 
 
 def open_sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    for key, value in JOB_SQL_CONF.items():
-        spark.conf.set(key, value)
-    return SourceTables(spark, source_dir)
+    return SourceTables(own_session(spark, JOB_SQL_CONF), source_dir)

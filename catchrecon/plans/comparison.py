@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchrecon.operators import compare, enrich, fisher, in_season, stats
 from catchrecon.params import DEFAULT_PARAMS, ReportParams
-from catchrecon.session import output_dir
-from catchrecon.sources.sinks import is_complete, read_table, write_sorted_csv, write_table
+from catchrecon.session import fresh_dir, output_dir
+from catchrecon.sources.schemas import SOURCE_TABLES
+from catchrecon.sources.sinks import file_states, is_complete, read_table, write_sorted_csv, write_table
 from catchrecon.plans.common import open_sources
-from catchrecon.sources.tables import SourceTables
-
+from catchrecon.sources.tables import source_path
 
 
 def _reports(spark: SparkSession, source_dir: str, params: ReportParams):
@@ -46,9 +46,10 @@ def export_order():
 
 
 def estimate_export(spark, source_dir, params: ReportParams = DEFAULT_PARAMS, path: str | None = None):
-    """Write the ranking as one sorted CSV file (overwritten on rerun); return the rows sorted."""
-    ranking = discrepancy_ranking(spark, source_dir, params)
-    write_sorted_csv(ranking, path or output_dir(spark, "estimate_export"), export_order())
+    """Write the ranking as one sorted CSV file (a given ``path`` is overwritten); return the rows sorted."""
+    run_dir = fresh_dir(spark, "estimate_export")
+    ranking = read_table(spark, write_table(discrepancy_ranking(spark, source_dir, params), f"{run_dir}/ranking"))
+    write_sorted_csv(ranking, path or f"{run_dir}/csv", export_order())
     return compare.sort_for_export(ranking)
 
 
@@ -92,8 +93,10 @@ def gear_type_catch_summary(spark, source_dir, params: ReportParams = DEFAULT_PA
     return enrich.gear_type_catch_summary(long_catch_labelled(spark, source_dir, params))
 
 
-def run_key(source_dir: str, params: ReportParams) -> str:
-    return hashlib.sha1(f"{source_dir}|{params!r}".encode()).hexdigest()[:16]
+def run_key(spark: SparkSession, source_dir: str, params: ReportParams) -> str:
+    """Names a run by its parameters and the state of the source files, so changed sources start a new run."""
+    files = [state for name in SOURCE_TABLES for state in file_states(spark, source_path(source_dir, name))]
+    return hashlib.sha1(f"{source_dir}|{params!r}|{files}".encode()).hexdigest()[:16]
 
 
 def estimate_comparison_run(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS,
@@ -104,10 +107,10 @@ def estimate_comparison_run(spark: SparkSession, source_dir: str, params: Report
     table, ranking table and the sorted ranking CSV. Each stage writes with
     overwrite and is skipped on a rerun once its ``_SUCCESS`` marker exists,
     so a run stopped anywhere and started again gives the same outputs as one
-    uninterrupted run (a half-written stage is simply written again). Later
+    uninterrupted run; changed source files start a new one (a half-written stage is simply written again). Later
     stages read the stored tables of earlier ones.
     """
-    run_dir = (run_dir or output_dir(spark, f"estimate_comparison_run/{run_key(source_dir, params)}")).rstrip("/")
+    run_dir = (run_dir or output_dir(spark, f"estimate_comparison_run/{run_key(spark, source_dir, params)}")).rstrip("/")
     paths = {name: f"{run_dir}/{name}" for name in
              ("in_season_report", "fisher_reported_report", "combined_estimates", "discrepancy_ranking",
               "estimate_export")}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catchrecon.operators import areas, fisher, fisher_views, in_season, lookups, spine
 from catchrecon.operators.in_season import order_report
 from catchrecon.params import DEFAULT_PARAMS, ReportParams
-from catchrecon.session import output_dir
+from catchrecon.session import fresh_dir
 from catchrecon.sources.sinks import read_table, write_table
 from catchrecon.plans.common import open_sources
 from catchrecon.sources.tables import SourceTables
@@ -25,7 +25,7 @@ def sources(spark: SparkSession, source_dir: str) -> SourceTables:
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a report table and hand back the stored rows in report order."""
-    path = write_table(df, output_dir(spark, name))
+    path = write_table(df, fresh_dir(spark, name))
     return order_report(read_table(spark, path))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -50,9 +50,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a local test session, a private folder is
-    created and registered.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). When
+    neither is set, a session on one machine gets a private folder; on a cluster
+    each machine would see its own, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="catchrecon-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -94,10 +96,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return output_dir(spark, f"{name}/{uuid.uuid4().hex}")
 
 
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI (used only by the local test helpers)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(strip_scheme(path))
+def own_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of the same application with the caller's settings and ``settings``
+    on top; the caller's own session stays as it is."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own

@@ -20,6 +20,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and change time of every file under ``path``, sorted; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table was fully written (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -57,12 +57,6 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(source_path(base, name)), name)
 
 
-def read_source_fixed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet`` with the fixed schema given to the reader
-    (no schema inference; for sources already checked by the load audit)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(source_path(base, name))
-
-
 def read_jdbc_source(spark: SparkSession, url: str, name: str, *, schema_name: str | None = None,
                      lower: int | None = None, upper: int | None = None,
                      num_partitions: int = 64, fetch_size: int = 50_000,
@@ -96,10 +90,9 @@ class SourceTables:
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, validate: bool = False):
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
-        self.validate = validate
         self._frames: dict[str, DataFrame] = {}
         self._memo: dict = {}
         for name, df in (frames or {}).items():
@@ -113,8 +106,7 @@ class SourceTables:
         if name not in self._frames:
             if self.base is None:
                 raise KeyError(f"no source relation {name!r}")
-            reader = read_source if self.validate else read_source_fixed
-            self._frames[name] = reader(self.spark, self.base, name)
+            self._frames[name] = read_source(self.spark, self.base, name)
         return self._frames[name]
 
     def memo(self, key, build):
@@ -126,7 +118,7 @@ class SourceTables:
 
     def replace(self, **frames: DataFrame) -> "SourceTables":
         """A copy with some relations swapped (e.g. a streamed catch_line)."""
-        clone = SourceTables(self.spark, self.base, validate=self.validate)
+        clone = SourceTables(self.spark, self.base)
         clone._frames = dict(self._frames)
         for name, df in frames.items():
             clone._frames[name] = df
@@ -141,15 +133,6 @@ class SourceTables:
         return SOURCE_TABLES
 
 
-def empty_frame(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def null_safe_row_hash(df: DataFrame) -> F.Column:
-    """Hash over all columns where NULL equals NULL (for repeat detection)."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
 def memoised(fn):
     """Memoise ``fn(t, params)`` on the source set ``t`` (one plan object per params)."""
     import functools

@@ -79,10 +79,11 @@ def test_privacy_and_empty_rules(spark):
 
 def _dup_rows(spark, rows):
     # Made-up report rows for the duplicate rule: (fe_id, day, source name, effort, desc)
-    data = [(fe, "F", "Area A", desc, "Commercial", "L1", dt.date(2022, 8, 1), 5, src, eff)
+    data = [(fe, "F", "Area A", desc, "Commercial", "L1", T(2022, 8, 1), 9, "Subarea 5", src, eff)
             for fe, src, eff, desc in rows]
     return spark.createDataFrame(data, "fe_id long, fishery string, licence_area string, opng_desc string, "
-                                       "opng_cat string, licence string, start_day date, fa_id long, "
+                                       "opng_cat string, licence string, pd_start_dtt timestamp_ntz, opng_id long, "
+                                       "fa_nme string, "
                                        "data_source string, fe_effort double")
 
 
