@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchrecon.functions.species import SPECIES_CODES
@@ -93,19 +93,25 @@ def approx_distinct_licences(t, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("lic_lic_id", rsd).cast("double").alias("licences")))
 
 
-def approx_catch_quantiles(t, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50/p90/p99 of salmon catch-line counts per species and year."""
+def approx_catch_quantiles(t) -> DataFrame:
+    """p50, p90 and p99 of salmon catch-line quantities per species and year.
+
+    Lines are counted per event, species and quantity before the join, so an
+    event with very many lines joins as a few rows; a quantile is the lowest
+    quantity that its share of the lines doesn't exceed.
+    """
     names = F.create_map(*[F.lit(x) for code_name in SPECIES_CODES for x in (code_name[1], code_name[0].capitalize())])
-    rep = _all_reports_with_year(t)
     lines = (t.catch_line.filter(F.col("catch_qty").isNotNull()
                                  & F.col("species_species_cde").isin(*[c for _, c in SPECIES_CODES]))
-             .select(F.col("fe_fe_id").alias("fe_id"), names[F.col("species_species_cde")].alias("species"),
-                     "catch_qty"))
-    ev = t.fishing_event.select("fe_id", F.col("crpt_crpt_id").alias("crpt_crpt_id")).join(rep, "crpt_crpt_id")
-    q = F.percentile_approx("catch_qty", [0.5, 0.9, 0.99], accuracy)
-    return (lines.join(ev, "fe_id").groupBy("species", "calendar_year").agg(q.alias("_q"))
-            .select("species", "calendar_year", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                    F.col("_q")[2].alias("p99")))
+             .groupBy(F.col("fe_fe_id").alias("fe_id"), names[F.col("species_species_cde")].alias("species"), "catch_qty")
+             .agg(F.count(F.lit(1)).alias("n")))
+    ev = t.fishing_event.select("fe_id", "crpt_crpt_id").join(_all_reports_with_year(t), "crpt_crpt_id")
+    counts = lines.join(ev, "fe_id").groupBy("species", "calendar_year", "catch_qty").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy("species", "calendar_year")
+    below = F.sum("n").over(group.orderBy("catch_qty")) / F.sum("n").over(group)
+    return (counts.withColumn("_share", below).groupBy("species", "calendar_year")
+            .agg(*[F.min(F.when(F.col("_share") >= share, F.col("catch_qty"))).alias(name)
+                   for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]))
 
 
 def _all_reports_with_year(t) -> DataFrame:

@@ -23,11 +23,13 @@ def referential_integrity_audit(spark, source_dir):
 def repeated_row_audit(spark: SparkSession, source_dir: str, side_dir: str | None = None) -> DataFrame:
     """Counts of exact repeats per table; the repeated rows with their copies are
     written to a side table per relation."""
-    summary, repeated = audits.repeated_row_audit(open_sources(spark, source_dir))
+    t = open_sources(spark, source_dir)
     base = (side_dir or fresh_dir(spark, "repeated_rows")).rstrip("/")
-    for name, df in repeated.items():
-        write_table(df, f"{base}/{name}")
-    return summary
+    parts = []
+    for name in audits.REPEAT_TABLES:
+        stored = read_table(t.spark, write_table(audits.repeated_rows(t.table(name)), f"{base}/{name}"))
+        parts.append(audits.repeat_summary(name, t.table(name), stored))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def late_report_audit(spark, source_dir):

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from catchrecon.operators.ingest import ingest_legacy_dates
 from catchrecon.params import DEFAULT_PARAMS
-from catchrecon.plans import audits, comparison, reports
+from catchrecon.plans import audits, comparison, reports, upsert
+from catchrecon.plans.common import open_sources
 from catchrecon.sources.tables import MissingColumnsError
 from catchrecon.streaming import jobs as streaming
 
@@ -48,6 +50,27 @@ def test_report_stream_loses_nothing(spark, sf0001, tmp_path, backwards):
     assert {tuple(r) for r in streaming.streaming_daily_received_catch(spark, source).collect()} == whole
 
 
+def test_upsert_goes_on_after_a_stop(spark, sf0001, tmp_path):
+    """A store left after some arrival days ends up as one built without a stop."""
+    t = open_sources(spark, sf0001)
+    store = str(tmp_path / "store")
+    upsert.apply_batches(spark, t, store, dt.date(2021, 6, 30))
+    assert upsert.last_committed_day(spark, store) == dt.date(2021, 6, 30)
+    merged = upsert.fisher_estimate_upsert(spark, sf0001, store_dir=store)
+    assert {tuple(row) for row in merged.collect()} == {tuple(row) for row in reports.fisher_reported_report(spark, sf0001).collect()}
+
+
+def test_repeats_and_quantiles_by_hand(spark, sf0001, tmp_path):
+    lines = pq.read_table(os.path.join(sf0001, "catch_line.parquet"))
+    few = pa.table({"fe_fe_id": [7] * 12, "species_species_cde": ["118"] * 12, "mat_mat_cde": [1] * 11 + [None],
+                    "catch_released": [0] * 12, "catch_qty": [float(min(k, 9)) for k in range(1, 12)] + [None]}).cast(lines.schema)
+    source = folder_with(sf0001, tmp_path / "in", catch_line=[few])
+    found = {row.table_name: row for row in audits.repeated_row_audit(spark, source).collect()}["catch_line"]
+    assert (found.rows, found.distinct_rows, found.repeated) == (12, 10, 2)
+    (row,) = audits.approx_catch_quantiles(spark, source).collect()
+    assert (row.species, row.p50, row.p90, row.p99) == ("Sockeye", 6.0, 9.0, 9.0)
+
+
 def test_changed_sources_give_a_new_comparison(spark, sf0001, tmp_path):
     lines = pq.read_table(os.path.join(sf0001, "catch_line.parquet"))
     source = folder_with(sf0001, tmp_path / "in", catch_line=[lines])
