@@ -30,7 +30,9 @@ LEAST_UNEVEN = 5.0
 TRAINING_ROWS = 20_000
 #: Documents that must hold a term before it can be chosen.
 LEAST_DOCUMENTS = 3
-FACTORS, STEPS, RATE, WEIGHT_DECAY = 4, 500, 0.05, 1e-5
+FACTORS, STEPS, RATE = 4, 500, 0.05
+#: Factors decay faster than weights, so that pairs only explain what single terms can't.
+WEIGHT_DECAY, FACTOR_DECAY = 1e-5, 3e-3
 TOXIC = 0.7
 
 
@@ -93,6 +95,7 @@ def _fit(rows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, np.nd
     count, terms = rows.shape
     draw = np.random.default_rng(0)
     state = np.concatenate([[0.0], np.zeros(terms), draw.normal(0, 0.05, terms * FACTORS)])
+    decay = np.concatenate([[0.0], np.full(terms, WEIGHT_DECAY), np.full(terms * FACTORS, FACTOR_DECAY)])
     slope, size = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, STEPS + 1):
         weights, factors = state[1 : terms + 1], state[terms + 1 :].reshape(terms, FACTORS)
@@ -102,7 +105,7 @@ def _fit(rows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, np.nd
         by_term = rows.T @ error.astype(np.float32)
         by_factor = rows.T @ (error[:, None] * together).astype(np.float32) - by_term[:, None] * factors
         gradient = np.concatenate([[error.sum()], by_term, by_factor.ravel()]) / count
-        gradient[1:] += WEIGHT_DECAY * state[1:]
+        gradient += decay * state
         slope += 0.1 * (gradient - slope)
         size += 0.001 * (gradient**2 - size)
         state -= RATE * (slope / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.999**step)) + 1e-8)
