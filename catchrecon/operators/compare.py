@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchrecon.functions.privacy import suppression_flag
 from catchrecon.functions.species import CATCH_COLUMNS, DISPOSITIONS, SPECIES_NAMES
 
 IN_SEASON = "In-season"
@@ -122,3 +123,59 @@ def post_season_revision(in_season: DataFrame, post_season: DataFrame) -> DataFr
             .agg(_side_sum(IN_SEASON, "value").alias("in_season"),
                  _side_sum(POST_SEASON, "value").alias("post_season"))
             .withColumn("change", F.col("post_season") - F.col("in_season")))
+
+
+def best_available_catch(in_season: DataFrame, fisher: DataFrame) -> DataFrame:
+    """Per stratum, species and disposition: the in-season catch, or where that is NULL
+    or missing the fishers' one, and which of the two it is (NULL if neither has a
+    value). A catch of 0 is a value. Rows of one stratum in one report are added up."""
+    longf = long_catch(in_season.unionByName(fisher), STRATUM + ("estimate_type",))
+    sides = (longf.withColumnRenamed("estimate_type", "source").groupBy(*STRATUM, "species", "disposition")
+             .agg(_side_sum(IN_SEASON, "catch").alias("_managers"), _side_sum(FISHER, "catch").alias("_fishers")))
+    return sides.select(
+        *STRATUM, "species", "disposition", F.coalesce("_managers", "_fishers").alias("catch"),
+        F.when(F.col("_managers").isNotNull(), IN_SEASON).when(F.col("_fishers").isNotNull(), FISHER).alias("source"))
+
+
+def expanded_catch_estimate(in_season: DataFrame, fisher: DataFrame) -> DataFrame:
+    """The fishers' kept catch per boat-day applied to the managers' boat-days.
+
+    One row per stratum found in both reports (NULL key parts equal each other) and
+    species. ``expanded_kept`` is NULL where the fishers' catch or either boat-days are
+    NULL, or either boat-days are 0; ``incomplete`` says that the in-season row has notes.
+    """
+    kept = [f"{name}_kept" for name in SPECIES_NAMES]
+    stacked = in_season.unionByName(fisher).withColumnRenamed("estimate_type", "source")
+    both = (stacked.groupBy(*STRATUM)
+            .agg(*[_side_sum(source, c).alias(f"{side}_{c}") for source, side in ((IN_SEASON, "managers"), (FISHER, "fishers"))
+                   for c in ("boat_days", *kept)],
+                 F.countDistinct("source").alias("_reports"),
+                 F.max((F.col("source") == IN_SEASON) & F.col("notes").isNotNull()).alias("incomplete"))
+            .filter(F.col("_reports") == 2))
+    species = F.explode(F.array(*[
+        F.struct(F.lit(name.capitalize()).alias("species"), F.col(f"managers_{name}_kept").alias("in_season_kept"),
+                 F.col(f"fishers_{name}_kept").alias("fisher_kept")) for name in SPECIES_NAMES]))
+    worked = (F.col("managers_boat_days") != 0) & (F.col("fishers_boat_days") != 0)
+    return (both.select(*STRATUM, "managers_boat_days", "fishers_boat_days", "incomplete", species.alias("_s"))
+            .select(*STRATUM, "_s.*",
+                    F.when(worked, F.col("_s.fisher_kept") / F.col("fishers_boat_days") * F.col("managers_boat_days"))
+                    .alias("expanded_kept"), "incomplete"))
+
+
+def privacy_exposure_audit(combined: DataFrame) -> DataFrame:
+    """Rows that still show catch although the privacy rule would hide their stratum.
+
+    A row counts as small by its own vessels or boat-days (``own_counts``), else by those
+    of the other source's row for the same stratum (``other_source``). ``shown`` counts
+    its catch columns with a value, 0 included.
+    """
+    stratum = Window.partitionBy("fishery", "licence_area", "year", "pfma")
+    small = F.col("_small")
+    small_in = {source: F.max(small & (F.col("source") == source)).over(stratum) for source in (IN_SEASON, FISHER)}
+    other = F.when(F.col("source") == IN_SEASON, small_in[FISHER]).otherwise(small_in[IN_SEASON])
+    shown = sum((F.col(c).isNotNull().cast("int") for c in CATCH_COLUMNS), F.lit(0))
+    return (combined.withColumn("_small", suppression_flag())
+            .withColumn("reason", F.when(small, "own_counts").when(other, "other_source"))
+            .withColumn("shown", shown)
+            .filter((F.col("shown") > 0) & F.col("reason").isNotNull())
+            .select("source", "fishery", "licence_area", "year", "pfma", "vessel_count", "boat_days", "shown", "reason"))

@@ -8,7 +8,7 @@ evaluated once per distinct (licence, time) pair and joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -63,6 +63,25 @@ def licence_name_in_force(t) -> DataFrame:
     return reports.join(names, ["lic_id", "at"], "left").select("crpt_id", "lic_id", "lic_name")
 
 
+def licence_timeline(history: DataFrame) -> DataFrame:
+    """The licence history without overlaps and copies: who holds each licence, from when to when.
+
+    At each moment the row in force (see :func:`in_force`) holds the licence. The holder can
+    only change where a row starts or ends, so it is looked up there, and stretches of one
+    vessel and name are joined. Moments that no row covers stay uncovered; rows without
+    licence or start cover none. The result of a timeline is the same timeline.
+    Columns: lic_id, vessel_id, lic_name, valid_from, valid_to (exclusive; NULL if open).
+    """
+    rows = history.withColumn("holder", F.struct("vessel_id", "lic_name"))
+    changes = rows.select("lic_id", F.explode(F.array("valid_from", "valid_to")).alias("at")).dropna()
+    held = in_force(changes, rows, "holder")
+    by_time = Window.partitionBy("lic_id").orderBy("at")
+    starts = (held.withColumn("_before", F.lag("holder").over(by_time))
+              .filter(~F.col("holder").eqNullSafe(F.col("_before"))))
+    return (starts.withColumn("valid_to", F.lead("at").over(by_time)).filter(F.col("holder").isNotNull())
+            .select("lic_id", "holder.vessel_id", "holder.lic_name", F.col("at").alias("valid_from"), "valid_to"))
+
+
 GROUP_ATTRS = ("figr_cde", "grag_id", "lfaa_id", "spag_id")
 
 

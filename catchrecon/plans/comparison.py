@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchrecon.operators import compare, enrich, fisher, in_season, stats
+from catchrecon.operators import attribution, compare, enrich, fisher, in_season, stats
 from catchrecon.params import DEFAULT_PARAMS, ReportParams
 from catchrecon.session import fresh_dir, output_dir
 from catchrecon.sources.schemas import SOURCE_TABLES
@@ -73,6 +73,36 @@ def estimate_calibration_model(spark, source_dir, params: ReportParams = DEFAULT
     return stats.estimate_calibration_model(species_discrepancy_long(spark, source_dir, params))
 
 
+def _unsuppressed_reports(t, params: ReportParams):
+    return in_season.in_season_report(t, params.with_(privacy=False)), fisher.fisher_reported_report(t, params)
+
+
+def best_available_catch(spark, source_dir, params: ReportParams = DEFAULT_PARAMS):
+    """In-season catch for internal use, filled from the fisher-reported estimate."""
+    return compare.best_available_catch(*_unsuppressed_reports(open_sources(spark, source_dir), params))
+
+
+def expanded_catch_estimate(spark, source_dir, params: ReportParams = DEFAULT_PARAMS):
+    """Fishers' catch per boat-day applied to the managers' boat-days, beside both estimates."""
+    return compare.expanded_catch_estimate(*_unsuppressed_reports(open_sources(spark, source_dir), params))
+
+
+def privacy_exposure_audit(spark, source_dir, params: ReportParams = DEFAULT_PARAMS):
+    """Catch figures of the combined table that the privacy rule would hide."""
+    return compare.privacy_exposure_audit(combined_estimates(spark, source_dir, params))
+
+
+def discrepancy_attribution(spark, source_dir, params: ReportParams = DEFAULT_PARAMS):
+    """The gap between the two sockeye estimates, rule by rule."""
+    t = open_sources(spark, source_dir)
+    return attribution.discrepancy_attribution(t, params, *_unsuppressed_reports(t, params))
+
+
+def paired_report_comparison(spark, source_dir):
+    """Agreement of phone-in reports with the logbooks of the same trips."""
+    return attribution.paired_report_comparison(open_sources(spark, source_dir))
+
+
 def _fisher(spark, source_dir, params):
     return fisher.fisher_reported_report(open_sources(spark, source_dir), params)
 

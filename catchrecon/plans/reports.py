@@ -158,6 +158,11 @@ def licence_name_in_force(spark, source_dir):
     return lookups.licence_name_in_force(sources(spark, source_dir))
 
 
+def licence_timeline(spark, source_dir):
+    """Licence history without overlaps and copies."""
+    return lookups.licence_timeline(sources(spark, source_dir).licence_history)
+
+
 def licence_group_membership(spark, source_dir):
     return lookups.licence_group_membership(sources(spark, source_dir).licence)
 
