@@ -1,13 +1,10 @@
 """Imputing managers' boat-days for expected cells without effort records.
 
-For each cell without a record the prediction scales the fisher-reported
-effort of the cell (events of usable reports by member licences of the cell's
-group, in the cell's period and area) by the ratio of managers' to fishers'
-effort learned on cells that have both, per management area and group
-(falling back to the all-cells ratio, a scalar subquery evaluated once).
-Cells without fisher effort get the mean recorded boat-days of their area,
-group and gear. Everything is
-aggregated per cell or per ratio key, then joined.
+A line fitted over all recorded cells says what the fishers' effort in a cell (events of usable
+reports by member licences of the cell's group, in its period and area; 0 without any) tells of the
+managers' boat-days, beyond what chance would. Each area, group and gear then adds its own past deviation from that line, drawn
+towards 0 by as much as chance alone would scatter it: with few records, or where groups don't truly
+differ, the line decides.
 """
 
 from __future__ import annotations
@@ -43,24 +40,49 @@ def imputation_cells(t: SourceTables, params: ReportParams) -> DataFrame:
             .join(fisher_effort_by_cell(t), ["pd_id", "fa_id", "lic_id"], "left"))
 
 
+HISTORY = ("mgmt_area", "lic_id", "gear")
+
+
+def _certainty(r2: float, n: int) -> float:
+    """The share of a fitted slope to keep: 0 where chance alone gives one as steep, near 1 where it can't."""
+    if n <= 2:
+        return 0.0
+    return max(0.0, 1 - (1 - r2) / (r2 * (n - 2))) if r2 > 0 else 0.0
+
+
+def _spread(groups: DataFrame) -> tuple[float, float]:
+    """Variance of single cells within their group, and of the groups' true means, from each group's
+    count ``n``, mean ``deviation`` and sum of squares ``squares``."""
+    between = F.sum(F.col("n") * F.col("deviation") ** 2)
+    row = groups.agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("cells"), F.sum(F.col("n") ** 2).alias("n2"),
+                     F.sum("squares").alias("squares"), between.alias("between")).first()
+    if not row.groups or row.cells <= row.groups or row.groups < 2:
+        return 0.0, 0.0
+    within = max(0.0, row.squares - row.between) / (row.cells - row.groups)
+    return within, max(0.0, (row.between - (row.groups - 1) * within) / (row.cells - row.n2 / row.cells))
+
+
 def predict_boat_days(targets: DataFrame, known: DataFrame) -> DataFrame:
     """Predict boat-days of ``targets`` from the recorded cells ``known``.
 
-    Both carry mgmt_area, lic_id, gear and fisher_effort; ``known`` also ``ec``.
-    Adds predicted_boat_days and method.
+    Both carry mgmt_area, lic_id, gear and fisher_effort; ``known`` also ``ec``. Adds
+    predicted_boat_days (never negative; NULL without recorded cells) and method: whether the
+    fishers' effort had a part in it or the records alone (``none`` without any).
     """
-    both = known.filter(F.col("fisher_effort") > 0)
-    ratio = both.groupBy("mgmt_area", "lic_id").agg((F.sum("ec") / F.sum("fisher_effort")).alias("ratio"))
-    overall = both.agg((F.sum("ec") / F.sum("fisher_effort")).alias("overall_ratio")).scalar()
-    mean_ec = known.groupBy("mgmt_area", "lic_id", "gear").agg(F.avg("ec").alias("mean_ec"))
-    joined = (targets.join(ratio, ["mgmt_area", "lic_id"], "left")
-              .join(mean_ec, ["mgmt_area", "lic_id", "gear"], "left"))
-    r = F.coalesce(F.col("ratio"), overall)
-    use_fisher = (F.col("fisher_effort") > 0) & r.isNotNull()
-    return joined.withColumns({
-        "predicted_boat_days": F.when(use_fisher, F.col("fisher_effort") * r).otherwise(F.col("mean_ec")),
-        "method": F.when(use_fisher, "fisher_effort_ratio").when(F.col("mean_ec").isNotNull(), "historical_mean")
-                   .otherwise("none")}).drop("ratio", "mean_ec")
+    effort = F.coalesce(F.col("fisher_effort"), F.lit(0.0))
+    fit = known.agg(F.count("ec").alias("n"), F.avg("ec").alias("mean"), F.avg(effort).alias("effort"),
+                    F.regr_slope("ec", effort).alias("slope"), F.regr_r2("ec", effort).alias("r2")).first()
+    slope = (fit["slope"] or 0.0) * _certainty(fit["r2"] or 0.0, fit["n"])
+    line = (F.lit(fit["mean"]) + slope * (effort - F.lit(fit["effort"]))).cast("double")
+
+    off = F.col("ec") - line
+    groups = known.groupBy(*HISTORY).agg(F.count(F.lit(1)).alias("n"), F.avg(off).alias("deviation"), F.sum(off * off).alias("squares"))
+    within, among = _spread(groups)
+    trust = F.col("n") * among / (F.col("n") * among + within) if among else F.lit(0.0)
+    own = groups.select(*HISTORY, (F.col("deviation") * trust).alias("_own"))
+    return targets.join(own, list(HISTORY), "left").withColumns({
+        "predicted_boat_days": F.when(line.isNotNull(), F.greatest(F.lit(0.0), line + F.coalesce("_own", F.lit(0.0)))),
+        "method": F.when(line.isNull(), "none").when((effort > 0) & F.lit(slope != 0), "fisher_effort").otherwise("history")}).drop("_own")
 
 
 def boat_days_imputation(t: SourceTables, params: ReportParams) -> DataFrame:

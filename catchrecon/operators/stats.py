@@ -48,12 +48,24 @@ def report_kept(t) -> DataFrame:
                     F.coalesce(F.col("kept"), F.lit(0.0)).alias("kept")))
 
 
+def group_medians(df: DataFrame, group, value: str, out: str) -> DataFrame:
+    """The exact median of each group; an even count takes the mean of the middle two.
+
+    Equal values are counted first and then ranked in a sorted window, so a large group spills
+    instead of being held in memory.
+    """
+    whole = Window.partitionBy(*group)
+    ranked = (df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_upto", F.sum("_n").over(whole.orderBy(value))).withColumn("_all", F.sum("_n").over(whole)))
+    middle = [F.min(F.when(2 * F.col("_upto") >= F.col("_all") + more, F.col(value))) for more in (0, 1)]
+    return ranked.groupBy(*group).agg(((middle[0] + middle[1]) / 2).alias(out))
+
+
 def robust_scores(df: DataFrame, group, value: str = "kept") -> DataFrame:
-    """Modified z-score of ``value`` against its group's median and median absolute
-    deviation (exact medians; an even count takes the mean of the middle two)."""
-    med = df.groupBy(*group).agg(F.percentile(value, 0.5).alias("_med"))
-    dev = df.join(med, list(group)).withColumn("_dev", F.abs(F.col(value) - F.col("_med")))
-    mad = dev.groupBy(*group).agg(F.percentile("_dev", 0.5).alias("_mad"))
+    """Modified z-score of ``value`` against its group's median and median absolute deviation."""
+    dev = (df.join(group_medians(df, group, value, "_med"), list(group))
+           .withColumn("_dev", F.abs(F.col(value) - F.col("_med"))))
+    mad = group_medians(dev, group, "_dev", "_mad")
     scored = dev.join(mad, list(group))
     score = F.when(F.col("_mad") != 0, (F.col(value) - F.col("_med")) / (F.lit(MAD_SCALE) * F.col("_mad")))
     return scored.withColumn("score", score).withColumn(
