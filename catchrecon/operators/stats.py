@@ -21,11 +21,11 @@ def estimate_calibration_model(discrepancies: DataFrame, min_pairs: int = 3) ->
                                  & F.col("fisher").isNotNull())
     fit = (pairs.groupBy("species")
            .agg(F.count(F.lit(1)).alias("n"), F.covar_pop("fisher", "in_season").alias("_cov"),
-                F.var_pop("fisher").alias("_var"), F.avg("fisher").alias("_mx"),
-                F.avg("in_season").alias("_my"), F.corr("fisher", "in_season").alias("_r")))
+                F.var_pop("fisher").alias("_var"), F.var_pop("in_season").alias("_vary"),
+                F.avg("fisher").alias("_mx"), F.avg("in_season").alias("_my")))
     fit = fit.filter((F.col("n") >= min_pairs) & (F.col("_var") > 0))
     slope = F.col("_cov") / F.col("_var")
-    r2 = F.when(~F.isnan(F.col("_r")), F.col("_r") * F.col("_r"))
+    r2 = F.when(F.col("_vary") > 0, F.col("_cov") * slope / F.col("_vary"))
     return fit.select("species", F.col("n").cast("long"), slope.alias("slope"),
                       (F.col("_my") - slope * F.col("_mx")).alias("intercept"), r2.alias("r2"))
 
