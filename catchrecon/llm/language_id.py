@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchrecon.llm.columns import unused_name
 from catchrecon.llm.samples import labelled_sample
 from catchrecon.llm.wordhash import text_buffer
 
@@ -182,9 +183,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     if not model.languages:
         return docs.withColumn("language", unknown)
     found = F.arrow_udf(model.identify, kind).asNondeterministic()(F.col(text))  # so that a later filter doesn't run it twice
-    return docs.withColumn("_found", found).withColumn(
-        "language", F.when(F.col(text).rlike(r"\p{L}"), F.col("_found")).otherwise(unknown)
-    ).drop("_found")
+    name = unused_name(docs, "_found")
+    return docs.withColumn(name, found).withColumn(
+        "language", F.when(F.col(text).rlike(r"\p{L}"), F.col(name)).otherwise(unknown)
+    ).drop(name)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -195,7 +197,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs
-    own = F.struct(*[F.col(name) for name in docs.columns]).alias("own")
+    own = F.struct("*").alias("own")
     found = identify_languages(docs.select(own, F.col("text")), model)
     written = (F.col("language.lang_pred") != UNKNOWN) & (F.col("language.bits_per_byte") < float(np.log2(ALPHABET)))
     return found.where(written).select("own.*")

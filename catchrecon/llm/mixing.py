@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchrecon.llm.columns import unused_name
 from catchrecon.llm.samples import labelled_sample
 from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import LETTERS_AND_DIGITS, hash_words, text_buffer
@@ -142,7 +143,8 @@ def repeat_documents(docs: DataFrame, mixer: Mixer, growth: dict[str, float]) ->
     rate = F.arrow_udf(mixer.describe, "tokens long, membership array<double>, rate double")(F.col("text"))["rate"]
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 20)) / (1 << 20)
     copies = F.greatest(F.lit(1), F.floor(rate / least + draw).cast("int"))
-    return docs.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
+    copy = unused_name(docs, "_copy")
+    return docs.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(copy)
 
 
 def document_rates(spark: SparkSession, source_dir: str) -> DataFrame:

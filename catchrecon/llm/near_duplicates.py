@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catchrecon.llm.columns import unused_name
 from catchrecon.llm.components import connected_components
 from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import NOT_SPACE, hash_runs, hash_words, mix, random_numbers, text_buffer
@@ -198,9 +199,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; repeated rows count once."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.xxhash64("doc_id", "text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text")))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = unused_name(docs, "_key")
+    kept = near_duplicate_groups(docs).where("kept").select(F.xxhash64("doc_id", "text_key").alias(key)).distinct()
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchrecon.llm.columns import unused_name
+
 #: Kind, pattern, its group that holds the secret, and that group's least length. Failing matches use up their text all the same.
 PATTERNS = (
     ("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12),
@@ -125,9 +127,10 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     fixed = F.concat(*[_spans(whole, k, kind, pattern, group, lambda value, least=least: F.length(value) >= least) for k, (kind, pattern, group, least) in enumerate(PATTERNS)])
     random = _spans(whole, len(PATTERNS), RANDOM_KIND, RANDOM_RUN, 0, lambda value: _ratio(value, table) >= LEAST_RATIO)
-    found = docs.withColumn("_fixed", fixed).withColumn("_random", random)
-    apart = F.filter("_random", lambda r: ~F.exists("_fixed", lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("_fixed", apart))).drop("_fixed", "_random")
+    by_pattern, by_model = unused_name(docs, "_fixed"), unused_name(docs, "_random")
+    found = docs.withColumn(by_pattern, fixed).withColumn(by_model, random)
+    apart = F.filter(by_model, lambda r: ~F.exists(by_pattern, lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
+    return found.withColumn("secrets", F.array_sort(F.concat(by_pattern, apart))).drop(by_pattern, by_model)
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def balanced_shards(docs: DataFrame, shards: int, size) -> DataFrame:
     """
     size = docs[size] if isinstance(size, str) else size
     numbered = stage(
-        docs.withColumn("_size", F.coalesce(size.cast("long"), F.lit(0))).withColumn("_row", F.monotonically_increasing_id())
+        docs.select(F.struct("*").alias("own"), F.coalesce(size.cast("long"), F.lit(0)).alias("_size"), F.monotonically_increasing_id().alias("_row"))
     ).withColumn("_part", F.shiftright("_row", PLACE_BITS))
     totals = numbered.groupBy("_part").agg(F.sum("_size").alias("bytes"), F.count("*").alias("rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +66,7 @@ def balanced_shards(docs: DataFrame, shards: int, size) -> DataFrame:
         .withColumn("_cut", F.element_at(F.filter(table, lambda c: c["row"] <= F.col("_row")), -1))
         .withColumn("shard", F.col("_cut.shard"))
         .withColumn("slot", F.col("_rows_before") + _place() - F.col("_cut.first"))
-        .select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
+        .select(*[F.col("own")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot")
     )
 
 

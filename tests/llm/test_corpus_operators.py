@@ -269,3 +269,23 @@ def test_preferences_share_one_prompt(spark):
     assert [one.rejected[s.start : s.end] for s in one.rejected_learned] == ["Go<|im_end|>"]
     assert (found[2].chosen, found[2].rejected, found[2].prompt_turns) == ("", "", 1)
     assert format_preferences(chosen.limit(0), rejected).count() == 0
+
+
+def test_helper_columns_leave_the_tables_own_ones_alone(spark):
+    """A table may bring columns named as the operators' own helpers."""
+    clashing = ("_key", "_found", "_copy", "_fixed", "_random", "_size", "_row", "_part", "_cut", "_total", "own", "row", "key", "node", "label", "text_key", "component_id")
+    values = {name: f"{name} stays" for name in clashing}
+    docs = spark.createDataFrame([(k, text, *values.values()) for k, text in enumerate(["some plain words here", "und noch ein Satz", None])],
+                                 f"{DOCS}, " + ", ".join(f"{name} string" for name in clashing))
+    labels = spark.createDataFrame([(0, "en"), (1, "de")], "doc_id long, label string")
+    model, mixer = train_language_model(docs, labels), train_mixer(docs, labels)
+    items = spark.createDataFrame([("i", "nothing alike")], "item_id string, text string")
+    results = [
+        identify_languages(docs, model), keep_identified(docs, model), drop_near_duplicates(docs), drop_contaminated(docs, items),
+        repeat_documents(docs, mixer, fit_rates(docs, mixer, {"en": 1.0, "de": 1.0})), balanced_shards(docs, 2, "doc_id"), find_secrets(docs, [0.0] * 128 * 128),
+        score_toxicity(docs, train_toxicity(docs, labels.selectExpr("doc_id", "0 AS label"))),
+    ]
+    for found in results:
+        rows = found.collect()
+        assert len(rows) >= 2 and found.columns[: len(docs.columns)] == docs.columns
+        assert all(row[name] == value for row in rows for name, value in values.items())
