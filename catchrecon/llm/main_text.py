@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -95,8 +96,16 @@ SURROUNDING_NAMES = re.compile(
     r"|overlay|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|breadcrumbs?|pagination|widget|toolbar|copyright|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|h?entry|story|body|text)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that say what a page has or how it looks, not what an element is, as in "no-sidebar" or "comments-open".
+STATE_NAMES = re.compile(r"(?:no|has|with|without|show|hide|overflow)[_-].*|.*[_-](?:open|closed|on|off|enabled|disabled|layout)", re.IGNORECASE)
+#: Names of a sidebar, or of a page that has one on that side.
+SIDE_NAMES = re.compile(r"(?:left|right)[_-]\w+|\w+[_-](?:left|right)", re.IGNORECASE)
+#: Names of a heading area, which belongs to the content that it stands in.
+HEADING_NAMES = re.compile(r"(?<!\S)(?:(?:article|content|main|post|entry|story|page|section)[_-])?header(?!\S)", re.IGNORECASE)
+#: Content names that also describe surroundings, as in "main menu".
+VAGUE_NAMES = frozenset("main body text".split())
+HIDDEN = re.compile(r"(?<![\w:-])hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|(/?)([a-zA-Z][\w:-]*)([^>]*)>|[!?/][^>]*>)")
 
@@ -108,14 +117,35 @@ class Block:
     linked: list[str] = field(default_factory=list)
 
 
+@lru_cache(4096)
+def _named(names: str) -> int:
+    """What the names of an element say: 1 content, -1 a side of the page, -2 other surroundings, 0 nothing.
+
+    Each name counts as a whole. A content name wins over surroundings, but a vague one not over a plain word for them.
+    """
+    told = [name for name in names.lower().split() if not STATE_NAMES.fullmatch(name)]
+    around = [name for name in told if SURROUNDING_NAMES.search(name)]
+    content = {name for name in told if CONTENT_NAMES.search(name)}.difference(around)
+    if content and (content - VAGUE_NAMES or not any(SURROUNDING_NAMES.fullmatch(name) for name in around)):
+        return 1
+    if around:
+        return -1 if all(SIDE_NAMES.fullmatch(name) for name in around) else -2
+    return 0
+
+
 def _section(tag: str, attributes: str, around: int) -> int:
-    """What an element says about its text: -2 marks surroundings that no article inside undoes, as comments hold."""
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)) if attributes else ""
-    if around == -2 or attributes and HIDDEN.search(attributes) or names and tag not in ("html", "body") and SURROUNDING_NAMES.search(names):
+    """What an element says about its text: 2 is inside an article; -2 marks surroundings that no article inside undoes, as comments hold."""
+    if around == -2 or attributes and HIDDEN.search(attributes):
         return -2
-    if tag in CONTENT or names and tag != "body" and CONTENT_NAMES.search(names):
-        return 1
-    if tag in SURROUNDINGS and not (tag == "header" and around == 1):
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)) if attributes and tag not in ("html", "body") else ""
+    named = _named(HEADING_NAMES.sub("", names) if around >= 1 else names) if names else 0
+    if tag in CONTENT and (named >= 0 or around < 2):  # one inside another, named as surroundings, is a comment or an advert
+        return 2 if tag == "article" else max(around, 1)
+    if named < 0:
+        return named
+    if named:
+        return max(around, 1)
+    if tag in SURROUNDINGS and not (tag == "header" and around >= 1):
         return -1
     return around
 
@@ -185,7 +215,7 @@ def _features(blocks: list[tuple[str, int, int]]) -> np.ndarray:
     own = np.stack([words, links], axis=1)
     before, after = np.zeros_like(own), np.zeros_like(own)
     before[1:], after[:-1] = own[:-1], own[1:]
-    return np.concatenate([own, before, after, np.array([[max(section, -1)] for *_, section in blocks])], axis=1)
+    return np.concatenate([own, before, after, np.array([[min(max(section, -1), 1)] for *_, section in blocks])], axis=1)
 
 
 @dataclass

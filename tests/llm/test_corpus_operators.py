@@ -255,6 +255,22 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert found[0] == found[1] == found[4] == found[5] == "" and found[6].count("word") == 50_000 and found[7] == main_text(PAGE, tree)
 
 
+@pytest.mark.parametrize("names", [
+    "content no-sidebar", "site-content has-sidebar", "post comments-open", "post category-social hentry", "content sidebar-right", "page right-sidebar", "overflow-hidden page", "post social",
+])
+def test_main_text_survives_names_that_mention_surroundings(names):
+    tree = train_block_tree()
+    assert main_text(f'<div class="{names}"><article><h1>Title</h1><p>Some words.</p></article></div>', tree) == "Title\nSome words."
+    assert main_text(f'<article class="{names}"><header class="entry-header"><h1>Title</h1></header><p>Some words.</p></article>', tree) == "Title\nSome words."
+
+
+@pytest.mark.parametrize("names", ["ad", "post-comments", "main menu", "cookie-notice", "sidebar-left", "comment-text", "widget-area"])
+def test_surroundings_inside_an_article_are_left_out(names):
+    tree = train_block_tree()
+    for tag in ("div", "article"):
+        assert main_text(f'<article><p>Some words.</p><{tag} class="{names}"><p>Other words here.</p></{tag}></article>', tree) == "Some words."
+
+
 def test_preferences_share_one_prompt(spark):
     turns = "pair_id long, turn int, role string, text string"
     shared = [(1, 0, "system", "Be kind"), (1, 1, "user", "Hi <|im_end|>")]
