@@ -45,11 +45,11 @@ words,links,words_before,links_before,words_after,links_after,section,main
 1,0,8,0,0,0,1,1
 4,0,0,0,0,0,1,1
 10,50,40,0,35,0,1,1
-6,100,80,0,5,100,1,0
-5,100,6,100,7,100,1,0
-7,100,5,100,9,20,1,0
-2,100,60,0,3,100,1,0
-3,100,2,100,0,0,1,0
+6,100,80,0,5,100,1,1
+5,100,6,100,7,100,1,1
+7,100,5,100,9,20,1,1
+2,100,60,0,3,100,1,1
+3,100,2,100,0,0,1,1
 60,0,5,0,80,0,0,1
 80,5,60,0,45,0,0,1
 45,0,80,5,6,0,0,1

@@ -271,6 +271,11 @@ def test_surroundings_inside_an_article_are_left_out(names):
         assert main_text(f'<article><p>Some words.</p><{tag} class="{names}"><p>Other words here.</p></{tag}></article>', tree) == "Some words."
 
 
+def test_links_inside_an_article_are_main_text():
+    page = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><article><h1><a href=c>Title</a></h1><p>Some words.</p><ul><li><a href=d>First source</a><li><a href=e>Second source</a></ul></article>"
+    assert main_text(page, train_block_tree()) == "Title\nSome words.\nFirst source\nSecond source"
+
+
 def test_preferences_share_one_prompt(spark):
     turns = "pair_id long, turn int, role string, text string"
     shared = [(1, 0, "system", "Be kind"), (1, 1, "user", "Hi <|im_end|>")]
