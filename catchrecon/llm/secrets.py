@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and random strings told from ordinary identifiers by Markov models.
 
 Two character-level Markov models, one of random strings and one of ordinary identifiers, give the
-log-likelihood ratio of each long run of key characters; a run that is far likelier as a
-random string counts as a secret. Everything runs as DataFrame functions.
+log-likelihood ratio of each long run of key characters; a run with a long stretch that is far likelier
+as a random string counts as a secret, whatever words stand around that stretch. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 #: Runs that the models judge.
-RANDOM_KIND, RANDOM_RUN = "random", r"[A-Za-z0-9+/_-]{20,}"
-#: Log-likelihood ratio (natural) from which a run is a random string, for each character.
+LEAST_STRETCH = 20
+RANDOM_KIND, RANDOM_RUN = "random", rf"[A-Za-z0-9+/_-]{{{LEAST_STRETCH},}}"
+#: Log-likelihood ratio (natural) from which a stretch is a random string, for each character.
 LEAST_RATIO = 0.25
 #: Transitions that a character's overall frequency counts for.
 PRIOR = 8
@@ -90,11 +91,28 @@ def _transitions(pairs: Counter, symbols: list[int]) -> dict[int, float]:
     }
 
 
-def _ratio(token: Column, ratios: Column) -> Column:
-    """Log-likelihood ratio of a token for each of its characters."""
+def _holds_random(token: Column, ratios: Column) -> Column:
+    """Whether some stretch of at least ``LEAST_STRETCH`` characters has a mean log-likelihood ratio of ``LEAST_RATIO``.
+
+    One pass keeps the sum of what each character has above that ratio, and the lowest such sum that
+    lies a stretch or more behind.
+    """
     letters = F.transform(F.split(token, ""), lambda c: F.ascii(c))
     pairs = F.zip_with(letters, F.slice(letters, 2, F.greatest(F.size(letters), F.lit(1))), lambda a, b: a * 128 + F.coalesce(b, F.lit(0)))
-    return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + ratios[pair]) / F.length(token)
+    above = F.transform(pairs, lambda pair: ratios[pair] - LEAST_RATIO)
+    # Beside each value, the one a stretch before it; none at first.
+    delayed = F.transform(F.array(above), lambda own: F.zip_with(
+        own, F.slice(F.concat(F.array_repeat(F.lit(None).cast("double"), LEAST_STRETCH), own), F.lit(1), F.size(own)), lambda new, old: F.struct(new.alias("new"), old.alias("old"))
+    ))[0]
+
+    def add(so_far: Column, value: Column) -> Column:
+        total, behind = so_far["total"] + value["new"], so_far["behind"] + F.coalesce(value["old"], F.lit(0.0))
+        at, lowest = so_far["at"] + 1, F.least(so_far["lowest"], behind)
+        found = so_far["found"] | ((at >= LEAST_STRETCH) & (total >= lowest))
+        return F.struct(at.alias("at"), total.alias("total"), behind.alias("behind"), lowest.alias("lowest"), found.alias("found"))
+
+    start = F.struct(F.lit(0).alias("at"), *(F.lit(0.0).alias(name) for name in ("total", "behind", "lowest")), F.lit(False).alias("found"))
+    return F.aggregate(delayed, start, add, lambda so_far: so_far["found"])
 
 
 def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, holds) -> Column:
@@ -126,7 +144,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
     whole = F.coalesce(F.col(text), F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     fixed = F.concat(*[_spans(whole, k, kind, pattern, group, lambda value, least=least: F.length(value) >= least) for k, (kind, pattern, group, least) in enumerate(PATTERNS)])
-    random = _spans(whole, len(PATTERNS), RANDOM_KIND, RANDOM_RUN, 0, lambda value: _ratio(value, table) >= LEAST_RATIO)
+    random = _spans(whole, len(PATTERNS), RANDOM_KIND, RANDOM_RUN, 0, lambda value: _holds_random(value, table))
     by_pattern, by_model = unused_name(docs, "_fixed"), unused_name(docs, "_random")
     found = docs.withColumn(by_pattern, fixed).withColumn(by_model, random)
     apart = F.filter(by_model, lambda r: ~F.exists(by_pattern, lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))

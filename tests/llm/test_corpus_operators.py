@@ -237,6 +237,15 @@ def test_secrets_by_pattern_and_model(spark):
     assert train_markov_ratio(labelled_tokens(spark).limit(0)) == [0.0] * 128 * 128
 
 
+def test_secrets_among_ordinary_words(spark):
+    key = "Zk3xQ9vLw0TtR7bYp2MnXc8Hd5"  # made up
+    runs = [f"/api/projects/settings/{key}", f"customer-database-connection-{key}", f"{key}/reports/annual/summary/index", f"user/{key}/application_settings_page",
+            "/api/projects/settings/customer-database-connection", "usr/local/share/applications/2019/report_final_version"]
+    docs = spark.createDataFrame(list(enumerate(runs)), DOCS)
+    found = find_secrets(docs, train_markov_ratio(labelled_tokens(spark))).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in row.secrets] for row in found] == [*([("random", 0, len(run))] for run in runs[:4]), [], []]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="home">
 <div id=header><h1>My site</h1></div><ul class="menu"><li><a href=x>Home</a><li><a href=y>News</a></ul>
 <div class="cookie-notice">We use cookies on this site to give you the best experience.</div><script>var a = "</p>";</script>
