@@ -166,7 +166,7 @@ def _chances(counts: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 def train_language_model(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on at most ``rows`` labelled documents: ``docs`` has doc_id and text, ``labelled`` doc_id and label."""
-    sample = labelled_sample(docs, labelled, rows)
+    sample = labelled_sample(docs, labelled, rows, even=True)
     counted = sample.mapInArrow(_count_runs, "label string, run long, n long").groupBy("label", "run").agg(F.sum("n").alias("n"))
     return _build(counted.orderBy(F.desc("n"), "label", "run").limit(MAX_RUNS).toArrow())
 

@@ -76,7 +76,7 @@ class Mixer:
 
 def train_mixer(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> Mixer:
     """Naive Bayes on at most ``rows`` labelled documents: ``docs`` has doc_id and text, ``labelled`` doc_id and label."""
-    counted = labelled_sample(docs, labelled, rows).mapInArrow(_count_words, "domain string, word long, n long")
+    counted = labelled_sample(docs, labelled, rows, even=True).mapInArrow(_count_words, "domain string, word long, n long")
     counts = counted.groupBy("domain", "word").agg(F.sum("n").alias("n")).toPandas()  # at most BUCKETS rows for each domain
     domains = sorted(counts["domain"].unique())
     words = np.full((len(domains), BUCKETS), 0.1)

@@ -21,6 +21,7 @@ from catchrecon.llm.mixing import fit_rates, repeat_documents, train_mixer
 from catchrecon.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets
 from catchrecon.llm.neighbours import nearest_neighbours
 from catchrecon.llm.preferences import format_preferences
+from catchrecon.llm.samples import labelled_sample
 from catchrecon.llm.secrets import find_secrets, labelled_tokens, train_markov_ratio
 from catchrecon.llm.sharding import balanced_shards
 from catchrecon.llm.toxicity import score_toxicity, train_toxicity
@@ -160,6 +161,16 @@ def test_languages_of_held_out_texts(spark):
     assert {row.language.lang_pred for row in identify_languages(docs, unlabelled).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rng = random.Random(9)
+    rows = [(k, " ".join(words(rng, 10, "αβγδ" if k % 1500 == 7 else "abcd")), "rare" if k % 1500 == 7 else "common") for k in range(4500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    sample = labelled_sample(docs, docs.select("doc_id", "label"), 50, even=True)
+    assert {row.label: row["count"] for row in sample.groupBy("label").count().collect()} == {"common": 47, "rare": 3}
+    assert train_language_model(docs, docs.select("doc_id", "label"), 50).languages == ["common", "rare"]
+    assert train_mixer(docs, docs.select("doc_id", "label"), 50).domains == ["common", "rare"]
+
+
 def test_code_lengths_are_those_of_a_complete_code(spark):
     """In every context, the chances of all bytes add up to 1."""
     docs = spark.createDataFrame([(1, "abracadabra abracadabra", "aa"), (2, "banana bandana", "bb")], "doc_id long, text string, label string")
