@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchrecon.llm.columns import unused_name
+from catchrecon.llm.rows import row_key, without_rows
 from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import LETTERS_AND_DIGITS, hash_runs, hash_words, text_buffer
 
@@ -132,10 +132,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated; see :func:`contaminated_documents`."""
-    key = unused_name(docs, "_key")
-    dropped = contaminated_documents(docs, benchmark).where("contaminated").select(F.xxhash64("doc_id", "text_key").alias(key))
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
-    return keyed.join(dropped, key, "left_anti").drop(key)
+    dropped = contaminated_documents(docs, benchmark).where("contaminated")
+    return without_rows(docs, dropped.select(row_key("doc_id", "text_key")))
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchrecon.llm.rows import join_groups
 from catchrecon.llm.staging import stage
 
 #: Fingerprints that a nest holds, and how many of them may be moved on to make room for one.
 SEATS, MOVES = 4, 200
 #: Digests in one bucket, about; also the most that a task merges before it sends them on.
 BUCKET_DIGESTS = 200_000
-#: A text is frequent if at least one in so many documents has it; no more than this many texts can be.
-FREQUENT = 1000
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STORED, WITHDRAWN, ADDED = range(3)
@@ -173,9 +172,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     keyed = stage(docs.select("doc_id", text_digest().alias("digest")))
     repeated = stage(update_digests(keyed)).where("copies > 1").withColumnRenamed("doc_id", "keep_id")
-    frequent = F.broadcast(repeated.where(F.col("copies") * FREQUENT >= keyed.count()))  # at most FREQUENT rows
-    rest = keyed.join(frequent, "digest", "left_anti").join(repeated, "digest", "left")
-    return keyed.join(frequent, "digest").unionByName(rest).select(
+    return join_groups(keyed, repeated, "digest", "copies").select(
         "doc_id", "digest", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))

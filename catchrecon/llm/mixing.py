@@ -43,6 +43,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"domain": pa.array([label] * len(values), pa.string()), "word": values, "n": counts})
 
 
+def _log_chances(counts: pa.Table) -> pa.Table:
+    """One domain's counted words as the log-probability of every bucket, in one binary value."""
+    words = np.full(BUCKETS, 0.1)
+    words[counts["word"].to_numpy()] += counts["n"].to_numpy()
+    return pa.table({"domain": counts["domain"][:1], "words": pa.array([np.log(words / words.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+
 @dataclass
 class Mixer:
     """Domains with each word's log-probability in them, and the steps taken from rates of 1."""
@@ -77,11 +84,10 @@ class Mixer:
 def train_mixer(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> Mixer:
     """Naive Bayes on at most ``rows`` labelled documents: ``docs`` has doc_id and text, ``labelled`` doc_id and label."""
     counted = labelled_sample(docs, labelled, rows, even=True).mapInArrow(_count_words, "domain string, word long, n long")
-    counts = counted.groupBy("domain", "word").agg(F.sum("n").alias("n")).toPandas()  # at most BUCKETS rows for each domain
-    domains = sorted(counts["domain"].unique())
-    words = np.full((len(domains), BUCKETS), 0.1)
-    np.add.at(words, (np.searchsorted(domains, counts["domain"].to_numpy().astype(str)), counts["word"].to_numpy(np.int64)), counts["n"].to_numpy())
-    return Mixer(domains, np.log(words / words.sum(axis=1, keepdims=True)).astype(np.float32))
+    # At most BUCKETS rows for each domain go into its task, and BUCKETS numbers come out.
+    tables = counted.groupBy("domain", "word").agg(F.sum("n").alias("n")).groupBy("domain").applyInArrow(_log_chances, "domain string, words binary")
+    found = sorted(tables.collect())
+    return Mixer([row.domain for row in found], np.stack([np.frombuffer(row.words, np.float32) for row in found]) if found else np.zeros((0, BUCKETS), np.float32))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:

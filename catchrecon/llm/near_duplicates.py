@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchrecon.llm.columns import unused_name
 from catchrecon.llm.components import connected_components
+from catchrecon.llm.rows import join_groups, row_key, without_rows
 from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import NOT_SPACE, hash_runs, hash_words, mix, random_numbers, text_buffer
 
@@ -177,32 +178,35 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     profiles = stage(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), profile("text").alias("profile")).select("doc_id", "text_key", "profile.*")
     )
-    named = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     classes = stage(
-        named.groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
-        .select("set_key", "first.*")
+        profiles.where(linkable).groupBy("set_key")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"), F.count("*").alias("copies"))
+        .select("set_key", "first.*", "copies")
     )
-    grouped = connected_components(_links(docs, classes, percent))
-    lowest = (
-        grouped.join(classes, grouped["node"] == classes["set_key"])
-        .withColumn("least", F.min("doc_id").over(Window.partitionBy("component")))
-        .select("set_key", "least")
-    )
-    names = classes.join(lowest, "set_key", "left").select("set_key", F.coalesce("least", "doc_id").alias("component_id"))
-    found = profiles.join(names, "set_key", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    grouped = connected_components(_links(docs, classes.drop("copies"), percent)).withColumnRenamed("node", "set_key")
+    members = stage(classes.select("set_key", "doc_id", "copies").join(grouped, "set_key"))
+    lowest = stage(members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("classes")))
+    linked = join_groups(members, lowest, "component", "classes").select("set_key", "component_id", "copies")
+    # Classes of one document that links with nothing need no join: it stands for itself.
+    alone = classes.where("copies > 1").join(grouped, "set_key", "left_anti").select("set_key", F.col("doc_id").alias("component_id"), "copies")
+    names = stage(linked.unionByName(alone))
+    columns = ["doc_id", "text_key", "n_shingles", "component_id"]
+    found = join_groups(profiles.where(linkable), names, "set_key", "copies").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    unlinked = profiles.where(~linkable).withColumn("component_id", F.col("doc_id"))
+    return found.select(columns).unionByName(unlinked.select(columns)).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; repeated rows count once."""
+    groups = stage(near_duplicate_groups(docs).select(row_key("doc_id", "text_key").alias("row"), "kept"))
+    dropped = groups.where(~F.col("kept")).select("row")
+    repeated = stage(groups.where("kept").groupBy("row").count().where("count > 1").select("row"))
+    if repeated.isEmpty():
+        return without_rows(docs, dropped)
     key = unused_name(docs, "_key")
-    kept = near_duplicate_groups(docs).where("kept").select(F.xxhash64("doc_id", "text_key").alias(key)).distinct()
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    once = docs.withColumn(key, row_key()).join(repeated.toDF(key), key, "left_semi").dropDuplicates([key]).drop(key)
+    return without_rows(docs, dropped.unionByName(repeated)).unionByName(once)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
