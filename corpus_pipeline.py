@@ -14,7 +14,7 @@ from catchrecon.llm.language_id import keep_identified, train_language_model
 from catchrecon.llm.mixing import fit_rates, flattened_weights, repeat_documents, train_mixer
 from catchrecon.llm.near_duplicates import drop_near_duplicates
 from catchrecon.llm.sharding import balanced_shards, document_size
-from catchrecon.llm.staging import stage
+from catchrecon.llm.staging import discard, stage_alone
 
 SHARDS = 40
 
@@ -64,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents`` in ``sf_dir``, each written before the next one reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        before, docs = docs, stage_alone(lambda apply=apply, docs=docs: apply(spark, docs, sf_dir))
+        discard(before)
     return docs
