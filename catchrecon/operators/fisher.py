@@ -192,7 +192,7 @@ def opening_join(t: SourceTables, params: ReportParams, detail: DataFrame) -> Da
     op = (opening_rows(t, params)
           .groupBy("opng_id", "day", "fa_id", "fishery", "licence_area")
           .agg(F.count(F.lit(1)).alias("mult")))
-    ev = (detail.select("opng_id", F.col("pd_start_dtt").alias("day"), "fa_id", "mgmt_area", "licence",
+    ev = (detail.select("crpt_id", "opng_id", F.col("pd_start_dtt").alias("day"), "fa_id", "mgmt_area", "licence",
                         "fe_effort", *CATCH_COLUMNS))
     return ev.join(op, ["opng_id", "day", "fa_id"])
 

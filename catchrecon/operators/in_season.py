@@ -73,12 +73,11 @@ def expected_cells(t: SourceTables, params: ReportParams) -> DataFrame:
     return spine.join(per_opening, "opng_id")
 
 
-def effort_by_cell(t: SourceTables, estimate_type: int) -> DataFrame:
-    """Effort records of one estimate type, aggregated on the cell keys.
+def effort_records(t: SourceTables, estimate_type: int) -> DataFrame:
+    """Effort records of one estimate type with their total catch.
 
-    Columns: pd_id, fa_id, gear, lic_id, ec (sum of efrt_cnt), has_tc (some
-    record has a total-catch row), n_mature (total-catch rows of maturity 1-3),
-    n_match (those of a salmon species) and the 12 catch sums.
+    Columns: efrt_id, the cell keys, efrt_cnt, n_tc (total-catch rows), n_mature (those of maturity
+    1-3), n_match (of these, a salmon species) and the 12 catch sums; all NULL without total catch.
     """
     tc = t.total_catch
     mature = F.col("mat_mat_cde").isin(1, 2, 3)
@@ -93,7 +92,17 @@ def effort_by_cell(t: SourceTables, estimate_type: int) -> DataFrame:
            .select("efrt_id", F.col("pd_pd_id").alias("pd_id"), "fa_fa_id", "gear_gear_cde",
                    "lic_lic_id", "efrt_cnt")
            .withColumnsRenamed({"fa_fa_id": "fa_id", "gear_gear_cde": "gear", "lic_lic_id": "lic_id"}))
-    return (eff.join(per_record, "efrt_id", "left")
+    return eff.join(per_record, "efrt_id", "left")
+
+
+def effort_by_cell(t: SourceTables, estimate_type: int) -> DataFrame:
+    """Effort records of one estimate type, aggregated on the cell keys.
+
+    Columns: pd_id, fa_id, gear, lic_id, ec (sum of efrt_cnt), has_tc (some
+    record has a total-catch row), n_mature (total-catch rows of maturity 1-3),
+    n_match (those of a salmon species) and the 12 catch sums.
+    """
+    return (effort_records(t, estimate_type)
             .groupBy(*CELL_KEYS)
             .agg(F.sum("efrt_cnt").alias("ec"),
                  F.max(F.coalesce(F.col("n_tc"), F.lit(0)) > 0).alias("has_tc"),

@@ -6,9 +6,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchrecon.operators import attribution, compare, enrich, fisher, in_season, stats
+from catchrecon.operators import attribution, compare, enrich, fisher, in_season, intervals, reconcile, release, stats
 from catchrecon.params import DEFAULT_PARAMS, ReportParams
-from catchrecon.session import fresh_dir, output_dir
+from catchrecon.session import fresh_dir, materialise, output_dir
 from catchrecon.sources.schemas import SOURCE_TABLES
 from catchrecon.sources.sinks import file_states, is_complete, read_table, write_sorted_csv, write_table
 from catchrecon.plans.common import open_sources
@@ -87,6 +87,33 @@ def expanded_catch_estimate(spark, source_dir, params: ReportParams = DEFAULT_PA
     return compare.expanded_catch_estimate(*_unsuppressed_reports(open_sources(spark, source_dir), params))
 
 
+def public_release(spark, source_dir, params: ReportParams = DEFAULT_PARAMS, path: str | None = None):
+    """Both estimates with their totals for publication, written to a table of its own (or to ``path``, which is overwritten).
+
+    Private figures are hidden, and as many others as it takes that no private one can be worked out. Nothing is written
+    if the check of the finished tables finds one that can.
+    """
+    reports = map(materialise, _unsuppressed_reports(open_sources(spark, source_dir), params))  # each is read twice
+    figures = materialise(release.release_figures(*reports))
+    exposed = release.exposed_figures(figures).count()
+    if exposed:
+        raise ValueError(f"{exposed} private figures could be worked out from the release")
+    return read_table(spark, write_table(release.published(figures), path or fresh_dir(spark, "public_release")))
+
+
+def estimate_intervals(spark, source_dir, params: ReportParams = DEFAULT_PARAMS):
+    """95 % intervals of the figures of both estimates."""
+    t = open_sources(spark, source_dir)
+    managers, fishers = _unsuppressed_reports(t, params)
+    contributions = materialise(intervals.report_contributions(t, params).unionByName(intervals.effort_contributions(t, params)))
+    return intervals.estimate_intervals(managers.unionByName(fishers), contributions)
+
+
+def reconciled_estimate(spark, source_dir, params: ReportParams = DEFAULT_PARAMS):
+    """The managers' totals, split over strata as the fishers report."""
+    return reconcile.reconciled_estimate(*_unsuppressed_reports(open_sources(spark, source_dir), params))
+
+
 def privacy_exposure_audit(spark, source_dir, params: ReportParams = DEFAULT_PARAMS):
     """Catch figures of the combined table that the privacy rule would hide."""
     return compare.privacy_exposure_audit(combined_estimates(spark, source_dir, params))
