@@ -1,6 +1,10 @@
 """Imputing managers' boat-days for expected cells without effort records.
 
-A line fitted over all recorded cells says what the fishers' effort in a cell (events of usable
+Where patrols counted the boats of a period and area, or fishers reported effort there, the cell gets its licence
+group's share of these boats. Patrols also see boats that file no report; how many more, is learned per fishery and area
+and fills in for patrols that did not go out.
+
+Elsewhere the managers' own records decide. A line fitted over all recorded cells says what the fishers' effort in a cell (events of usable
 reports by member licences of the cell's group, in its period and area; 0 without any) tells of the
 managers' boat-days, beyond what chance would. Each area, group and gear then adds its own past deviation from that line, drawn
 towards 0 by as much as chance alone would scatter it: with few records, or where groups don't truly
@@ -9,9 +13,10 @@ differ, the line decides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchrecon.operators.areas import area_map
 from catchrecon.operators.in_season import cell_facts
 from catchrecon.operators.lookups import licence_groups_of
 from catchrecon.params import ReportParams
@@ -85,15 +90,59 @@ def predict_boat_days(targets: DataFrame, known: DataFrame) -> DataFrame:
         "method": F.when(line.isNull(), "none").when((effort > 0) & F.lit(slope != 0), "fisher_effort").otherwise("history")}).drop("_own")
 
 
+#: Boat-days of reported effort that an area needs before its own ratio counts as much as its fishery's.
+OWN_RATIO_EFFORT = 20.0
+
+
+def fished_places(t: SourceTables) -> DataFrame:
+    """Per period and area: the patrol's count (NULL if none went out) and the fishers' effort, with fishery and management area."""
+    reports = (t.catch_report.where((F.col("crpt_flag") == 0) & F.col("cdsrc_cdsrc_id").isin(3, 9))
+               .select(F.col("crpt_id").alias("crpt_crpt_id"), F.col("pd_pd_id").alias("pd_id")).dropDuplicates(["crpt_crpt_id"]))
+    effort = t.fishing_event.select("crpt_crpt_id", F.col("fa_fa_id").alias("fa_id"), "fe_effort").join(reports, "crpt_crpt_id").groupBy("pd_id", "fa_id").agg(F.sum("fe_effort").alias("effort"))
+    counts = t.patrol_count.groupBy(F.col("pd_pd_id").alias("pd_id"), F.col("fa_fa_id").alias("fa_id")).agg(F.avg("boat_cnt").alias("counted"))
+    openings = t.fishry_opening.select(F.col("opng_id").alias("opng_opng_id"), F.col("fshry_fishery_id").alias("fishery_id"))
+    periods = t.fishing_period.select("pd_id", "opng_opng_id").join(openings, "opng_opng_id").drop("opng_opng_id")
+    return counts.join(effort, ["pd_id", "fa_id"], "full").join(periods, "pd_id").join(area_map(t).drop("msfa_id"), "fa_id")
+
+
+def boats_out(places: DataFrame) -> DataFrame:
+    """Add ``boats`` to each period and area: the patrol's count, or else what the fishers' effort lets expect.
+
+    Boats seen per reported boat-day are learned where both are known, for each management area of a fishery and, as far
+    as an area has little effort, for the fishery. NULL where there is neither a count nor effort.
+    """
+    both = places.where("counted IS NOT NULL AND effort > 0")
+    by_area = both.groupBy("fishery_id", "mgmt_area").agg(F.sum("counted").alias("_seen"), F.sum("effort").alias("_reported"))
+    by_fishery = by_area.groupBy("fishery_id").agg((F.sum("_seen") / F.sum("_reported")).alias("_usual"))
+    ratio = (F.coalesce("_seen", F.lit(0.0)) + OWN_RATIO_EFFORT * F.coalesce("_usual", F.lit(1.0))) / (F.coalesce("_reported", F.lit(0.0)) + OWN_RATIO_EFFORT)
+    return (places.join(by_area, ["fishery_id", "mgmt_area"], "left").join(by_fishery, "fishery_id", "left")
+            .withColumn("boats", F.coalesce("counted", ratio * F.col("effort"))).drop("_seen", "_reported", "_usual"))
+
+
+def share_boats(cells: DataFrame, boats: DataFrame) -> DataFrame:
+    """Each expected cell's share of the boats in its period and area: by its licence group's effort, evenly over gears.
+
+    Where no group reported effort, all cells share alike. Adds ``counted`` and ``boats`` (NULL if unknown).
+    """
+    place = Window.partitionBy("pd_id", "fa_id")
+    group = Window.partitionBy("pd_id", "fa_id", "lic_id")
+    effort = F.coalesce("fisher_effort", F.lit(0.0)) / F.count("*").over(group)
+    total = F.sum("_effort").over(place)
+    share = F.when(total > 0, F.col("_effort") / total).otherwise(1 / F.count("*").over(place))
+    return (cells.withColumn("_effort", effort).withColumn("_share", share).join(boats.select("pd_id", "fa_id", "counted", "boats"), ["pd_id", "fa_id"], "left")
+            .withColumn("boats", F.col("boats") * F.col("_share")).drop("_effort", "_share"))
+
+
 def boat_days_imputation(t: SourceTables, params: ReportParams) -> DataFrame:
     """Predicted boat-days of the expected cells that have no effort record.
 
-    Columns: pd_id, opng_id, fa_id, gear, lic_id, mgmt_area, fisher_effort,
-    predicted_boat_days, method.
+    Columns: pd_id, opng_id, fa_id, gear, lic_id, mgmt_area, fisher_effort, predicted_boat_days and method: ``patrol``
+    (a share of the boats counted), ``fisher_effort``, ``history`` (the managers' other records) or ``none``.
     """
-    cells = materialise(imputation_cells(t, params))
+    cells = materialise(share_boats(imputation_cells(t, params), boats_out(fished_places(t))))
     known = cells.filter(F.col("has_tc").isNotNull() & F.col("ec").isNotNull())
-    missing = cells.filter(F.col("has_tc").isNull())
-    return predict_boat_days(missing, known).select(
+    missing = predict_boat_days(cells.filter(F.col("has_tc").isNull()), known)
+    method = F.when(F.col("boats").isNull(), F.col("method")).when(F.col("counted").isNotNull(), "patrol").otherwise("fisher_effort")
+    return missing.select(
         "pd_id", "opng_id", "fa_id", "gear", "lic_id", "mgmt_area", "fisher_effort",
-        "predicted_boat_days", "method")
+        F.coalesce("boats", "predicted_boat_days").alias("predicted_boat_days"), method.alias("method"))

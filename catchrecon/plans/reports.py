@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchrecon.operators import areas, fisher, fisher_views, in_season, lookups, spine
+from catchrecon.operators import areas, breaks, fisher, fisher_views, fleets, in_season, lookups, open_time, projection, spine, vessel_windows
 from catchrecon.operators.in_season import order_report
 from catchrecon.params import DEFAULT_PARAMS, ReportParams
-from catchrecon.session import fresh_dir
+from catchrecon.session import fresh_dir, materialise
 from catchrecon.sources.sinks import read_table, write_table
 from catchrecon.plans.common import open_sources
 from catchrecon.sources.tables import SourceTables
@@ -177,3 +177,31 @@ def estimate_as_of_receipt(spark, source_dir):
 
 def cumulative_catch_by_day(spark, source_dir):
     return fisher_views.cumulative_catch_by_day(sources(spark, source_dir))
+
+
+def expected_final_catch(spark, source_dir):
+    """Kept catch at the season's cut, as projected then and as finally reported."""
+    t = sources(spark, source_dir)
+    return projection.expected_final_catch(materialise(projection.season_reports(t)), projection.kept_by_report(t))
+
+
+def area_open_time(spark, source_dir):
+    """Hours that each management area was open in each year, and the most openings at once."""
+    return open_time.area_open_time(open_time.opening_spans(sources(spark, source_dir)))
+
+
+def licence_fleets(spark, source_dir):
+    """Licences that share vessels, per year."""
+    vessels = lookups.vessel_asof(sources(spark, source_dir))
+    return fleets.licence_fleets(materialise(vessels.select(F.year("pd_start_dtt").alias("calendar_year"), "lic_id", "vessel_id").distinct()))
+
+
+def catch_rate_breaks(spark, source_dir):
+    """Stretches of days with a steady sockeye catch per boat-day, per management area."""
+    return breaks.catch_rate_breaks(breaks.daily_catch_rate(sources(spark, source_dir)))
+
+
+def rolling_vessel_count(spark, source_dir, path: str | None = None):
+    """Vessels of the last week, four weeks and season, answered from daily sketches stored in ``path`` or a new folder."""
+    stored = write_table(vessel_windows.daily_vessels(sources(spark, source_dir)), path or fresh_dir(spark, "daily_vessels"))
+    return vessel_windows.rolling_vessel_count(vessel_windows.with_all_areas(read_table(spark, stored)))

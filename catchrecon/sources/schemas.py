@@ -46,8 +46,12 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("tcstat_tcstat_cde", _I)),
 }
 
+#: Relations of the operations system.
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Patrols keep their counts apart from it.
+SCHEMAS["patrol_count"] = _schema(("ptrl_id", _L), ("pd_pd_id", _L), ("fa_fa_id", _L), ("boat_cnt", _D))
+
 # Key column of each relation, used for partitioned parallel reads.
 PRIMARY_KEYS: dict[str, str] = {
     "fishery": "fishery_id", "fishry_area": "fa_id", "season": "season_id",
