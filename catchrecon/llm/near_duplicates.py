@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchrecon.llm.columns import unused_name
-from catchrecon.llm.components import connected_components
 from catchrecon.llm.rows import join_groups, row_key, without_rows
 from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import NOT_SPACE, hash_runs, hash_words, mix, random_numbers, text_buffer
+from catchrecon.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SLOTS, CHUNK_ERRORS = 9, 7, 1
@@ -135,7 +135,7 @@ def _families(classes: DataFrame) -> DataFrame:
     keyed = classes.select("set_key", F.explode(F.arrow_udf(_chunk_keys, "array<long>")("signature")).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
     met = keyed.join(shared, "key").select("a", F.col("set_key").alias("b"))
-    return connected_components(met).withColumnRenamed("component", "family")
+    return connected_components(met, stage).withColumnRenamed("component", "family")
 
 
 def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"), F.count("*").alias("copies"))
         .select("set_key", "first.*", "copies")
     )
-    grouped = connected_components(_links(docs, classes.drop("copies"), percent)).withColumnRenamed("node", "set_key")
+    grouped = connected_components(_links(docs, classes.drop("copies"), percent), stage).withColumnRenamed("node", "set_key")
     members = stage(classes.select("set_key", "doc_id", "copies").join(grouped, "set_key"))
     lowest = stage(members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("classes")))
     linked = join_groups(members, lowest, "component", "classes").select("set_key", "component_id", "copies")

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from catchrecon.llm.components import connected_components
 from catchrecon.llm.decontamination import contaminated_documents, drop_contaminated
 from catchrecon.llm.language_id import identify_languages, keep_identified, train_language_model
 from catchrecon.llm.main_text import extract_main_text, main_text, train_block_tree
@@ -49,14 +48,6 @@ def test_word_hashes_follow_the_words(word_byte, pattern):
     assert len(set.union(*by_word.values())) == len(by_word)
 
 
-def test_components_label_chains_cycles_and_stars(spark):
-    chain = [(k, k + 1) for k in range(10, 40)]
-    links = spark.createDataFrame([*chain, (3, 2), (2, 1), (1, 3), (3, 3), (7, 7), (50, 51), (51, 50), (None, 4), *((60, k) for k in range(61, 90))], "a long, b long")
-    found = {row.node: row.component for row in connected_components(links).collect()}
-    assert found == {**{k: 10 for k in range(10, 41)}, 1: 1, 2: 1, 3: 1, 50: 50, 51: 50, **{k: 60 for k in range(60, 90)}}
-    assert connected_components(links.limit(0)).count() == 0
-
-
 def brute_force_groups(rows: list[tuple[int, str]]) -> dict[int, int]:
     sets = [set(s.tolist()) for s in shingle_sets(pa.array([text for _, text in rows], pa.string()))]
     lowest = {doc_id: doc_id for doc_id, _ in rows}
