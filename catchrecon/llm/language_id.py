@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from catchrecon.llm.columns import unused_name
 from catchrecon.llm.samples import labelled_sample
+from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import text_buffer
 
 ORDER = 4
 #: Labelled documents that the trees are trained on, at most.
 TRAINING_ROWS = 8000
-#: Byte runs and contexts that the trees keep, most frequent ones first.
-MAX_RUNS, MAX_CONTEXTS = 400_000, 8192
+#: Share of a language's bytes from which a context is kept. Each language so has at most 1 / LEAST_SHARE contexts of any
+#: length, however many others there are.
+LEAST_SHARE = 1 / 5000
 #: Code lengths are summed as whole numbers of 1 / UNIT bits, so their sum doesn't depend on its order.
 UNIT = 4096
 BLOCK = 1 << 17
@@ -116,18 +118,15 @@ class LanguageModel:
 
 
 def _build(runs: pa.Table) -> LanguageModel:
-    """Context trees from the counted byte runs: label, run and n."""
-    labels = runs["label"].combine_chunks().dictionary_encode()
-    order = np.argsort(np.array(labels.dictionary.to_pylist(), object))
-    languages = [labels.dictionary[int(k)].as_py() for k in order]
-    label = np.argsort(order)[labels.indices.to_numpy()] if languages else np.empty(0, int)
-    run, n = runs["run"].to_numpy(), runs["n"].to_numpy()
-
-    # The contexts of each length, packed like runs; a shorter context is at least as frequent as those it ends.
-    grouped = [np.unique((run >> 8) & ((1 << 8 * depth) - 1), return_inverse=True) for depth in range(ORDER + 1)]
-    contexts = [(-total, depth, value) for depth, (values, of) in enumerate(grouped) for total, value in zip(np.bincount(of, n).tolist(), values.tolist(), strict=True)]
-    kept = sorted(sorted(contexts)[:MAX_CONTEXTS], key=lambda context: context[1])
-    ids = {(depth, value): k for k, (_, depth, value) in enumerate(kept)}
+    """Context trees from the counted bytes of each context: label, depth, run (context and byte) and n."""
+    names = np.array(runs["label"].to_pylist(), object)
+    languages = sorted(set(names))
+    label = np.searchsorted(languages, names.astype(str)) if languages else np.empty(0, int)
+    depth, run, n = (runs[name].to_numpy() for name in ("depth", "run", "n"))
+
+    # Contexts in order of length; a shorter context is at least as frequent as those it ends, so it is there, too.
+    kept, node = np.unique(np.stack([depth, run >> 8], axis=1), axis=0, return_inverse=True)
+    ids = {(int(d), int(value)): k for k, (d, value) in enumerate(kept)}
 
     # Entries from ``size`` on are contexts that can't grow any more; each leads to itself.
     size = len(kept)
@@ -139,12 +138,10 @@ def _build(runs: pa.Table) -> LanguageModel:
             step[parents[k] * ALPHABET + (value >> 8 * (depth - 1))] = k
 
     costs = np.zeros((len(languages), size * ALPHABET), np.int32)
-    nodes = [np.array([ids.get((depth, value), -1) for value in values.tolist()], np.int64)[of] for depth, (values, of) in enumerate(grouped)]
     for language in range(len(languages)):
+        own = label == language
         counts = np.zeros((size, ALPHABET))
-        for node in nodes:
-            known = (node >= 0) & (label == language)
-            np.add.at(counts, (node[known], run[known] & 0xFF), n[known])
+        counts[node[own], run[own] & 0xFF] = n[own]
         costs[language] = np.round(-np.log2(np.maximum(_chances(counts, parents), 1e-30)) * UNIT).ravel()
     return LanguageModel(languages, step, costs)
 
@@ -167,8 +164,17 @@ def _chances(counts: np.ndarray, parents: np.ndarray) -> np.ndarray:
 def train_language_model(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on at most ``rows`` labelled documents: ``docs`` has doc_id and text, ``labelled`` doc_id and label."""
     sample = labelled_sample(docs, labelled, rows, even=True)
-    counted = sample.mapInArrow(_count_runs, "label string, run long, n long").groupBy("label", "run").agg(F.sum("n").alias("n"))
-    return _build(counted.orderBy(F.desc("n"), "label", "run").limit(MAX_RUNS).toArrow())
+    counted = sample.mapInArrow(_count_runs, "label string, run long, n long")
+    # The same counts for every shorter context: a context of ``depth`` bytes and the byte after it.
+    cut = F.col("run").bitwiseAND(F.element_at(F.array(*[F.lit((1 << 8 * (depth + 1)) - 1) for depth in range(ORDER + 1)]), F.col("depth") + 1))
+    levels = stage(
+        counted.groupBy("label", "run").agg(F.sum("n").alias("n")).withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(ORDER))))
+        .groupBy("label", "depth", cut.alias("run")).agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("run", 8))
+    )
+    sizes = levels.where("depth = 0").groupBy("label").agg(F.sum("n").alias("bytes"))
+    contexts = levels.groupBy("label", "depth", "context").agg(F.sum("n").alias("n")).join(F.broadcast(sizes), "label")  # one row for each language
+    kept = contexts.where(F.col("n") >= LEAST_SHARE * F.col("bytes")).select("depth", "context").distinct()
+    return _build(levels.join(kept, ["depth", "context"]).select("label", "depth", "run", "n").toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

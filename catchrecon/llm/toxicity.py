@@ -20,8 +20,8 @@ from catchrecon.llm.language_id import held_out
 from catchrecon.llm.samples import labelled_sample
 from catchrecon.llm.wordhash import LETTERS_AND_DIGITS, hash_words, mix, text_buffer
 
-#: Hash buckets for terms, and how many of them the machine learns from.
-BUCKETS, TERMS = 1 << 20, 512
+#: Hash buckets for terms.
+BUCKETS = 1 << 20
 #: First bytes that make a longer word's stem: inflected and compound insults share one.
 STEM_BYTES = (4, 5, 6, 7)
 #: Log-likelihood ratio from which a term's spread over the labels is no chance.
@@ -90,21 +90,29 @@ def _uneven(clean, toxic, all_clean: int, all_toxic: int) -> np.ndarray:
     return sum(likelihood(n, total, n / total) - likelihood(n, total, common) for n, total in ((clean, all_clean), (toxic, all_toxic)))
 
 
-def _fit(rows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Full-batch Adam on the log loss; ``rows`` has a 1 for each chosen term of a document."""
-    count, terms = rows.shape
+def _fit(texts: np.ndarray, places: np.ndarray, terms: int, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Full-batch Adam on the log loss; text ``texts[k]`` holds the term ``places[k]``, one of ``terms``."""
+    count = len(labels)
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        """Sums over each text's terms, for every column of the terms' ``values``."""
+        return np.stack([np.bincount(texts, column[places], count) for column in values.T], axis=1)
+
+    def by_term(values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(places, column[texts], terms) for column in values.T], axis=1)
+
     draw = np.random.default_rng(0)
     state = np.concatenate([[0.0], np.zeros(terms), draw.normal(0, 0.05, terms * FACTORS)])
     decay = np.concatenate([[0.0], np.full(terms, WEIGHT_DECAY), np.full(terms * FACTORS, FACTOR_DECAY)])
     slope, size = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, STEPS + 1):
         weights, factors = state[1 : terms + 1], state[terms + 1 :].reshape(terms, FACTORS)
-        together = rows @ factors.astype(np.float32)
-        pairs = ((together**2).sum(axis=1) - rows @ (factors**2).sum(axis=1).astype(np.float32)) / 2
-        error = 1 / (1 + np.exp(-np.clip(state[0] + rows @ weights.astype(np.float32) + pairs, -30, 30))) - labels
-        by_term = rows.T @ error.astype(np.float32)
-        by_factor = rows.T @ (error[:, None] * together).astype(np.float32) - by_term[:, None] * factors
-        gradient = np.concatenate([[error.sum()], by_term, by_factor.ravel()]) / count
+        sums = by_text(np.column_stack([weights, (factors**2).sum(axis=1), factors]))
+        together = sums[:, 2:]
+        pairs = ((together**2).sum(axis=1) - sums[:, 1]) / 2
+        error = 1 / (1 + np.exp(-np.clip(state[0] + sums[:, 0] + pairs, -30, 30))) - labels
+        found = by_term(np.column_stack([error, error[:, None] * together]))
+        gradient = np.concatenate([[error.sum()], found[:, 0], (found[:, 1:] - found[:, :1] * factors).ravel()]) / count
         gradient += decay * state
         slope += 0.1 * (gradient - slope)
         size += 0.001 * (gradient**2 - size)
@@ -121,15 +129,14 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_RO
     counted = sample.mapInArrow(_count_terms, "term long, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = counted.where(f"term < 0 OR clean + toxic >= {LEAST_DOCUMENTS}").toPandas().sort_values("term")  # at most one row per bucket
     if counts.empty:
-        return FactorizationMachine(np.zeros(BUCKETS, np.int16), 0.0, np.zeros(0), np.zeros((0, FACTORS)))
+        return FactorizationMachine(np.zeros(BUCKETS, np.int32), 0.0, np.zeros(0), np.zeros((0, FACTORS)))
     total, counts = counts.iloc[0], counts.iloc[1:]
     if total.clean and total.toxic:
         uneven = _uneven(counts["clean"].to_numpy(), counts["toxic"].to_numpy(), total.clean, total.toxic)
-        best = np.argsort(-uneven, kind="stable")[:TERMS]
-        chosen = np.sort(counts["term"].to_numpy()[best[uneven[best] >= LEAST_UNEVEN]])
+        chosen = counts["term"].to_numpy()[uneven >= LEAST_UNEVEN]
     else:
         chosen = np.empty(0, np.int64)
-    column = np.full(BUCKETS, len(chosen), np.int16)
+    column = np.full(BUCKETS, len(chosen), np.int32)
     column[chosen] = np.arange(len(chosen))
 
     def chosen_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +144,11 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_RO
             found = [column[terms][column[terms] < len(chosen)].astype(np.int32) for terms in _terms_by_row(batch.column(0))]
             yield pa.RecordBatch.from_pydict({"label": batch.column(1), "terms": pa.array(found, pa.list_(pa.int32()))})
 
-    fitted = sample.mapInArrow(chosen_terms, "label int, terms array<int>").toPandas()  # at most ``rows`` rows of TERMS numbers
+    fitted = sample.mapInArrow(chosen_terms, "label int, terms array<int>").toArrow()  # at most ``rows`` rows, with each chosen term once
     sample.unpersist()
-    dense = np.zeros((len(fitted), len(chosen)), np.float32)
-    for row, terms in zip(dense, fitted["terms"], strict=True):
-        row[terms] = 1
-    return FactorizationMachine(column, *_fit(dense, fitted["label"].to_numpy(float)))
+    listed = fitted["terms"].combine_chunks()
+    texts = np.repeat(np.arange(len(fitted)), listed.value_lengths().to_numpy())
+    return FactorizationMachine(column, *_fit(texts, listed.flatten().to_numpy(), len(chosen), fitted["label"].to_numpy().astype(float)))
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text: str = "text") -> DataFrame:

@@ -321,3 +321,36 @@ def test_helper_columns_leave_the_tables_own_ones_alone(spark):
         rows = found.collect()
         assert len(rows) >= 2 and found.columns[: len(docs.columns)] == docs.columns
         assert all(row[name] == value for row in rows for name, value in values.items())
+
+
+def test_every_telling_term_is_learned(spark):
+    """600 insults, made up for the test, of which each toxic text holds eight."""
+    rng = random.Random(21)
+    insults, plain = ["".join(rng.choices("xyzvwq", k=9)) for _ in range(600)], words(rng, 400)
+    rows = [(k, " ".join(rng.choices(plain, k=40) + (rng.sample(insults, 8) if k % 2 else []))) for k in range(2400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    machine = train_toxicity(docs, docs.select("doc_id", (docs.doc_id % 2).alias("label")))
+    assert len(machine.weights) >= 590
+    unseen = spark.createDataFrame([(k, " ".join(rng.choices(plain, k=40) + rng.sample(insults, 8) * (k % 2))) for k in range(200)], DOCS)
+    assert all((row.toxicity > 0.5) == bool(row.doc_id % 2) for row in score_toxicity(unseen, machine).collect())
+
+
+def test_rare_languages_keep_their_own_contexts(spark):
+    """Two made-up languages with the same letters and letter pairs; the rare one differs in longer stretches only."""
+    rng = random.Random(22)
+    common, rare = ["abcd", "cdab", "bcda", "dabc"], ["abdc", "dcab", "bdca", "cabd"]
+    rows = [(k, "".join(rng.choices(rare if k % 100 == 0 else common, k=300)), k % 100 == 0) for k in range(3000)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, rare boolean")
+    model = train_language_model(docs, docs.where("doc_id < 2500").select("doc_id", docs.rare.cast("string").alias("label")))
+    found = identify_languages(docs.where("doc_id >= 2500"), model).collect()
+    assert all(row.language.lang_pred == str(row.rare).lower() for row in found)
+
+
+def test_benchmark_passages_are_extended_to_their_ends(spark):
+    rng = random.Random(23)
+    item, other = words(rng, 60, "klmno"), words(rng, 60)
+    texts = {1: other[:5] + item[7:39] + other[5:], 2: item[:12] + other, 3: item[40:53] + other[:1] + item[:13], 4: other, 5: ["the"] * 50 + item[:12]}
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in texts.items()], DOCS)
+    benchmark = spark.createDataFrame([("long", " ".join(item)), ("short", "the")], "item_id string, text string")
+    found = {row.doc_id: (row.n_hit, row["items"]) for row in contaminated_documents(docs, benchmark).collect()}
+    assert found == {1: (32, ["long"]), 2: (0, []), 3: (26, ["long"]), 4: (0, []), 5: (50, ["short"])}
