@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and random strings told from ordinary identifiers by Markov models.
 
 Two character-level Markov models, one of random strings and one of ordinary identifiers, give the
-log-likelihood ratio of each long run of key characters; a run with a long stretch that is far likelier
-as a random string counts as a secret, whatever words stand around that stretch. Everything runs as DataFrame functions.
+log-likelihood ratio of each long run of key characters. The stretch of it that is far likelier as a random string counts as
+a secret, whatever stands around it; what fixed patterns have found is blanked out beforehand. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -26,8 +26,12 @@ LEAST_STRETCH = 20
 RANDOM_KIND, RANDOM_RUN = "random", rf"[A-Za-z0-9+/_-]{{{LEAST_STRETCH},}}"
 #: Log-likelihood ratio (natural) from which a stretch is a random string, for each character.
 LEAST_RATIO = 0.25
+#: Letters by which a likely stretch may reach into an ordinary part beside it.
+OVERLAP = 4
 #: Transitions that a character's overall frequency counts for.
 PRIOR = 8
+#: Matches whose places are added up at a time, so that the work grows with their number and not with its square.
+BLOCK = 256
 
 #: Ordinary identifiers and long words, to learn their transitions from.
 IDENTIFIERS = """
@@ -48,12 +52,21 @@ information organization understanding international communication relationship
 
 
 def labelled_tokens(spark: SparkSession) -> DataFrame:
-    """Samples to train on: the identifiers above, and random strings made from checksums in the usual encodings."""
-    ordinary = spark.createDataFrame([(word, False) for word in IDENTIFIERS.split()], "token string, random boolean")
+    """Samples to train on, made from checksums in the usual forms.
+
+    Ordinary strings are the identifiers above and what programs name things by: UUIDs, instances with a short code, dated paths
+    and gene sequences. Random ones are keys in hexadecimal capitals and base64.
+    """
     digest = F.sha2(F.col("id").cast("string"), 256)
     coded = F.base64(F.unhex(digest))
-    kinds = F.array(F.substring(digest, 1, 40), F.upper(F.substring(digest, 1, 40)), F.regexp_replace(coded, "=", ""), F.regexp_replace(coded, "[+/=]", ""), F.upper(F.substring(coded, 1, 32)))
-    return ordinary.unionByName(spark.range(200).select(F.explode(kinds).alias("token"), F.lit(True).alias("random")))
+    word = F.element_at(F.array(*[F.lit(word) for word in IDENTIFIERS.split()]), (F.col("id") % len(IDENTIFIERS.split()) + 1).cast("int"))
+    uuid = F.concat_ws("-", *[F.substring(digest, at, size) for at, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    named = [word, uuid, F.concat_ws("-", word, F.substring(digest, 1, 9), F.substring(digest, 12, 5)),
+             F.concat_ws("/", F.lit("data"), word, F.date_format(F.date_add(F.lit("2001-01-01"), (F.col("id") * 37).cast("int")), "yyyy-MM-dd")),
+             F.substring(F.translate(digest, "0123456789abcdef", "ACGTACGTACGTACGT"), 1, 40)]
+    keys = [F.upper(F.substring(digest, 1, 40)), F.regexp_replace(coded, "=", ""), F.regexp_replace(coded, "[+/=]", ""), F.upper(F.substring(coded, 1, 32))]
+    samples = [spark.range(200).select(F.explode(F.array(*kinds)).alias("token"), F.lit(random).alias("random")) for kinds, random in ((named, False), (keys, True))]
+    return samples[0].unionByName(samples[1])
 
 
 def train_markov_ratio(samples: DataFrame) -> list[float]:
@@ -91,11 +104,11 @@ def _transitions(pairs: Counter, symbols: list[int]) -> dict[int, float]:
     }
 
 
-def _holds_random(token: Column, ratios: Column) -> Column:
-    """Whether some stretch of at least ``LEAST_STRETCH`` characters has a mean log-likelihood ratio of ``LEAST_RATIO``.
+def _random_stretch(token: Column, ratios: Column) -> Column:
+    """Where the stretch with the highest log-likelihood ratio above ``LEAST_RATIO`` for each character starts and ends.
 
-    One pass keeps the sum of what each character has above that ratio, and the lowest such sum that
-    lies a stretch or more behind.
+    It has at least ``LEAST_STRETCH`` characters; without one that is likelier as a random string, it is null. One pass
+    keeps the sum of what each character has above that ratio, and the lowest such sum that lies a stretch or more behind.
     """
     letters = F.transform(F.split(token, ""), lambda c: F.ascii(c))
     pairs = F.zip_with(letters, F.slice(letters, 2, F.greatest(F.size(letters), F.lit(1))), lambda a, b: a * 128 + F.coalesce(b, F.lit(0)))
@@ -106,49 +119,101 @@ def _holds_random(token: Column, ratios: Column) -> Column:
     ))[0]
 
     def add(so_far: Column, value: Column) -> Column:
-        total, behind = so_far["total"] + value["new"], so_far["behind"] + F.coalesce(value["old"], F.lit(0.0))
-        at, lowest = so_far["at"] + 1, F.least(so_far["lowest"], behind)
-        found = so_far["found"] | ((at >= LEAST_STRETCH) & (total >= lowest))
-        return F.struct(at.alias("at"), total.alias("total"), behind.alias("behind"), lowest.alias("lowest"), found.alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), *(F.lit(0.0).alias(name) for name in ("total", "behind", "lowest")), F.lit(False).alias("found"))
+        at, total, behind = so_far["at"] + 1, so_far["total"] + value["new"], so_far["behind"] + F.coalesce(value["old"], F.lit(0.0))
+        lower = behind < so_far["lowest"]
+        lowest, since = F.least(so_far["lowest"], behind), F.when(lower, at - LEAST_STRETCH).otherwise(so_far["since"])
+        better = (at >= LEAST_STRETCH) & (total - lowest >= so_far["best"])
+        return F.struct(
+            at.alias("at"), total.alias("total"), behind.alias("behind"), lowest.alias("lowest"), since.alias("since"),
+            F.when(better, total - lowest).otherwise(so_far["best"]).alias("best"),
+            F.when(better, F.struct(since.alias("start"), at.alias("end"))).otherwise(so_far["found"]).alias("found"),
+        )
+
+    start = F.struct(
+        F.lit(0).alias("at"), *(F.lit(0.0).alias(name) for name in ("total", "behind", "lowest")), F.lit(0).alias("since"), F.lit(0.0).alias("best"),
+        F.lit(None).cast("struct<start: int, end: int>").alias("found"),
+    )
     return F.aggregate(delayed, start, add, lambda so_far: so_far["found"])
 
 
-def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, holds) -> Column:
-    """Where ``pattern`` matches and ``holds`` is true of the group, as sorted structs; positions are code points."""
-    matches = F.arrays_zip(
+def _to_part_ends(token: Column, stretch: Column) -> Column:
+    """A stretch moved to the ends of the parts that it lies in, between separators; up to ``OVERLAP`` letters of others are left out."""
+    separator, letter = "[/+_-]", "[^/+_-]"
+    inside = F.substring(token, stretch["start"] + 1, stretch["end"] - stretch["start"])
+    early, late = F.regexp_extract(inside, f"^{letter}{{0,{OVERLAP}}}{separator}", 0), F.regexp_extract(inside, f"{separator}{letter}{{0,{OVERLAP}}}$", 0)
+    before, after = F.substring(token, F.lit(1), stretch["start"]), F.substring(token, stretch["end"] + 1, F.length(token))
+    start = F.when(early != "", stretch["start"] + F.length(early)).otherwise(F.length(F.regexp_extract(before, f"^(?:.*{separator})?", 0)))
+    end = F.when(late != "", stretch["end"] - F.length(late)).otherwise(stretch["end"] + F.length(F.regexp_extract(after, f"^{letter}*", 0)))
+    return F.when(stretch.isNotNull(), F.struct(start.alias("start"), end.alias("end")))
+
+
+def _matches(text: Column, pattern: str, group: int) -> Column:
+    """All matches as structs: the text before each, the whole match and its ``group``. The text after the last one has no match."""
+    return F.arrays_zip(
         F.split(text, pattern, -1).alias("before"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
+
+
+def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, stretch) -> Column:
+    """Spans of the matches of ``pattern``, in order; positions are code points.
+
+    ``stretch`` makes of a match what part of it counts, as start and end, or null. Places are added up within blocks of matches, and
+    then over the blocks.
+    """
     span = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
     def add(so_far: Column, match: Column) -> Column:
         start = so_far["end"] + F.length(match["before"])
-        end = start + F.length(match["whole"])
-        found = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")))
-        return F.struct(end.alias("end"), F.when(holds(match["value"]), F.concat(so_far["spans"], found)).otherwise(so_far["spans"]).alias("spans"))
+        part = stretch(match)
+        found = F.array(F.struct((start + part["start"]).alias("start"), F.lit(rank).alias("rank"), (start + part["end"]).alias("end"), F.lit(kind).alias("kind")))
+        return F.struct((start + F.length(match["whole"])).alias("end"), F.when(part.isNotNull(), F.concat(so_far["spans"], found)).otherwise(so_far["spans"]).alias("spans"))
 
     none = F.array().cast(span)
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda so_far: so_far["spans"])
+    matches = F.filter(_matches(text, pattern, group), lambda match: match["whole"].isNotNull())
+    blocks = F.transform(F.array(matches), lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")),
+        lambda k: F.aggregate(F.slice(all_, k * BLOCK + 1, F.lit(BLOCK)), F.struct(F.lit(0).alias("end"), none.alias("spans")), add),
+    ))[0]
+
+    def shifted(block: Column, offset: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct((s["start"] + offset).alias("start"), s["rank"].alias("rank"), (s["end"] + offset).alias("end"), s["kind"].alias("kind")))
+
+    found = F.transform(F.array(blocks), lambda all_: F.flatten(F.zip_with(
+        all_, F.aggregate(all_, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + block["end"]))),
+        lambda block, offset: F.when(block.isNotNull(), shifted(block, offset)).otherwise(none),
+    )))[0]
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def _blanked(text: Column, pattern: str, group: int, least: int) -> Column:
+    """The text with as many blanks in place of each secret that ``pattern`` finds."""
+    kept = F.transform(_matches(text, pattern, group), lambda match: F.concat(
+        match["before"], F.when(F.length(match["value"]) >= least, F.repeat(F.lit(" "), F.length(match["whole"]))).otherwise(F.coalesce(match["whole"], F.lit("")))
+    ))
+    return F.when(text.rlike(pattern), F.array_join(kept, "")).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     """Add ``secrets`` to each row: structs of start, end (exclusive), both in code points, and kind, in page order.
 
-    Pattern matches come as they are; random strings are added where they overlap none of them.
+    Pattern matches come as they are; random strings are looked for in the text around them.
     Null texts count as empty. A column named secrets is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    fixed = F.concat(*[_spans(whole, k, kind, pattern, group, lambda value, least=least: F.length(value) >= least) for k, (kind, pattern, group, least) in enumerate(PATTERNS)])
-    random = _spans(whole, len(PATTERNS), RANDOM_KIND, RANDOM_RUN, 0, lambda value: _holds_random(value, table))
-    by_pattern, by_model = unused_name(docs, "_fixed"), unused_name(docs, "_random")
-    found = docs.withColumn(by_pattern, fixed).withColumn(by_model, random)
-    apart = F.filter(by_model, lambda r: ~F.exists(by_pattern, lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat(by_pattern, apart))).drop(by_pattern, by_model)
+
+    def long_enough(least: int):
+        return lambda match: F.when(F.length(match["value"]) >= least, F.struct(F.lit(0).alias("start"), F.length(match["whole"]).alias("end")))
+
+    fixed = F.concat(*[_spans(whole, k, kind, pattern, group, long_enough(least)) for k, (kind, pattern, group, least) in enumerate(PATTERNS)])
+    rest = unused_name(docs, "_rest")
+    found = docs.withColumn(rest, whole)
+    for _, pattern, group, least in PATTERNS:
+        found = found.withColumn(rest, _blanked(F.col(rest), pattern, group, least))
+    random = _spans(F.col(rest), len(PATTERNS), RANDOM_KIND, RANDOM_RUN, 0, lambda match: F.transform(F.array(_random_stretch(match["whole"], table)), lambda found: _to_part_ends(match["whole"], found))[0])
+    return found.withColumn("secrets", F.array_sort(F.concat(fixed, random))).drop(rest)
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:

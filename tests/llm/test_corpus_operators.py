@@ -245,7 +245,7 @@ def test_secrets_among_ordinary_words(spark):
             "/api/projects/settings/customer-database-connection", "usr/local/share/applications/2019/report_final_version"]
     docs = spark.createDataFrame(list(enumerate(runs)), DOCS)
     found = find_secrets(docs, train_markov_ratio(labelled_tokens(spark))).orderBy("doc_id").collect()
-    assert [[(s.kind, s.start, s.end) for s in row.secrets] for row in found] == [*([("random", 0, len(run))] for run in runs[:4]), [], []]
+    assert [[(s.kind, s.start, s.end) for s in row.secrets] for row in found] == [*([("random", run.index(key), run.index(key) + len(key))] for run in runs[:4]), [], []]
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="home">
@@ -354,3 +354,33 @@ def test_benchmark_passages_are_extended_to_their_ends(spark):
     benchmark = spark.createDataFrame([("long", " ".join(item)), ("short", "the")], "item_id string, text string")
     found = {row.doc_id: (row.n_hit, row["items"]) for row in contaminated_documents(docs, benchmark).collect()}
     assert found == {1: (32, ["long"]), 2: (0, []), 3: (26, ["long"]), 4: (0, []), 5: (50, ["short"])}
+
+
+SPAN_PATTERNS = {
+    "assign": (r"(?i:(?:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 1, 12),
+    "access": (r"AKIA[A-Z0-9]+", 0, 18), "hex": (r"[0-9a-f]+", 0, 16),
+}
+
+
+def test_pattern_spans_equal_a_plain_search(spark):
+    """Thousands of matches in one text, beyond ASCII, too. All credentials are made up for the test."""
+    rng = random.Random(24)
+    parts = ["é", "🐟 ", "Token = '", "api_key:", "secret", "0123456789abcdef", "deadbeef", "AKIA" + "Q7" * 8, "x-9", " ", "\n", "password=short ", "PASSWD=abcdefghijkl."]
+    texts = [None, "", *("".join(rng.choices(parts, k=size)) for size in (5, 40, 400, 9000))]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), DOCS), train_markov_ratio(labelled_tokens(spark))).collect()
+    for row in found:
+        expected = [(m.start(), m.end(), kind) for kind, (pattern, group, least) in SPAN_PATTERNS.items() for m in re.finditer(pattern, row.text or "") if len(m[group]) >= least]
+        order = list(SPAN_PATTERNS)
+        assert [(s.start, s.end, s.kind) for s in row.secrets if s.kind in order] == sorted(expected, key=lambda s: (s[0], order.index(s[2])))
+
+
+def test_random_strings_beside_matches_and_ordinary_codes(spark):
+    """Keys, ids and names here are made up for the test."""
+    key = "Zk3xQ9vLmT2bWf8RyHc5NpJd7UsG"
+    secret = [f"see /0123456789abcdef/{key} there", f"commit-0123456789abcdef0123-{key}", f"/api/projects/settings/{key}/customer-database-connection"]
+    plain = ["id 3f2b8c1d-9a4e-4c7b-8f10-2d6e5a9b7c31 end", "pod checkout-service-7d9f8b6c5-x2x7k runs", "GATTACAGATTACACCGGTTAACCGGATCATTAG", "logs/customer-orders/2021-03-04/part-00017"]
+    found = find_secrets(spark.createDataFrame(list(enumerate(secret + plain)), DOCS), train_markov_ratio(labelled_tokens(spark))).orderBy("doc_id").collect()
+    for row in found[: len(secret)]:
+        spans = [(s.start, s.end) for s in row.secrets if s.kind == "random"]
+        assert spans == [(row.text.index(key), row.text.index(key) + len(key))]
+    assert [row.text for row in found[len(secret) :] if any(s.kind == "random" for s in row.secrets)] == []
