@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from catchrecon.llm.language_id import held_out
 from catchrecon.llm.samples import labelled_sample
+from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import LETTERS_AND_DIGITS, hash_words, mix, text_buffer
 
 #: Hash buckets for terms.
@@ -34,17 +35,22 @@ FACTORS, STEPS, RATE = 4, 500, 0.05
 #: Factors decay faster than weights, so that pairs only explain what single terms can't.
 WEIGHT_DECAY, FACTOR_DECAY = 1e-5, 3e-3
 TOXIC = 0.7
+#: Texts that one step of the fit learns from.
+STEP_TEXTS = 4096
+#: Texts whose words are held in memory together.
+AT_A_TIME = 256
 
 
 def _terms_by_row(texts: pa.Array) -> Iterator[np.ndarray]:
     """The buckets of each text's terms: its words, and the stems that one, two, or three of its different words share."""
-    words = hash_words(*text_buffer(texts), LETTERS_AND_DIGITS, STEM_BYTES)
-    for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-        distinct, first = np.unique(words.hashes[start:end], return_index=True)
-        stems, shared = np.unique(np.concatenate([s[start:end][first] for s in words.stems]), return_counts=True)
-        shared[stems == 0] = 0
-        terms = [distinct, *(mix(stems[shared >= n] + np.uint64(n)) for n in (1, 2, 3))]
-        yield np.unique(np.concatenate(terms) % np.uint64(BUCKETS)).astype(np.int32)
+    for at in range(0, len(texts), AT_A_TIME):
+        words = hash_words(*text_buffer(texts.slice(at, AT_A_TIME)), LETTERS_AND_DIGITS, STEM_BYTES)
+        for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+            distinct, first = np.unique(words.hashes[start:end], return_index=True)
+            stems, shared = np.unique(np.concatenate([s[start:end][first] for s in words.stems]), return_counts=True)
+            shared[stems == 0] = 0
+            terms = [distinct, *(mix(stems[shared >= n] + np.uint64(n)) for n in (1, 2, 3))]
+            yield np.unique(np.concatenate(terms) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,28 +97,28 @@ def _uneven(clean, toxic, all_clean: int, all_toxic: int) -> np.ndarray:
 
 
 def _fit(texts: np.ndarray, places: np.ndarray, terms: int, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Full-batch Adam on the log loss; text ``texts[k]`` holds the term ``places[k]``, one of ``terms``."""
-    count = len(labels)
-
-    def by_text(values: np.ndarray) -> np.ndarray:
-        """Sums over each text's terms, for every column of the terms' ``values``."""
-        return np.stack([np.bincount(texts, column[places], count) for column in values.T], axis=1)
-
-    def by_term(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(places, column[texts], terms) for column in values.T], axis=1)
-
+    """Adam on the log loss, ``STEP_TEXTS`` texts at a time; text ``texts[k]`` holds the term ``places[k]``, one of ``terms``."""
     draw = np.random.default_rng(0)
+    parts = max(1, -(-len(labels) // STEP_TEXTS))
+    part = draw.permutation(len(labels)) % parts
+    batches = []
+    for k in range(parts):
+        own = np.flatnonzero(part == k)
+        held = part[texts] == k
+        batches.append((np.searchsorted(own, texts[held]), places[held], labels[own]))
+
     state = np.concatenate([[0.0], np.zeros(terms), draw.normal(0, 0.05, terms * FACTORS)])
     decay = np.concatenate([[0.0], np.full(terms, WEIGHT_DECAY), np.full(terms * FACTORS, FACTOR_DECAY)])
     slope, size = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, STEPS + 1):
+        at, held, truth = batches[step % parts]
         weights, factors = state[1 : terms + 1], state[terms + 1 :].reshape(terms, FACTORS)
-        sums = by_text(np.column_stack([weights, (factors**2).sum(axis=1), factors]))
-        together = sums[:, 2:]
-        pairs = ((together**2).sum(axis=1) - sums[:, 1]) / 2
-        error = 1 / (1 + np.exp(-np.clip(state[0] + sums[:, 0] + pairs, -30, 30))) - labels
-        found = by_term(np.column_stack([error, error[:, None] * together]))
-        gradient = np.concatenate([[error.sum()], found[:, 0], (found[:, 1:] - found[:, :1] * factors).ravel()]) / count
+        # Sums over each text's terms, then over each term's texts.
+        linear, squares, *together = (np.bincount(at, values[held], len(truth)) for values in (weights, (factors**2).sum(axis=1), *factors.T))
+        pairs = (sum(column**2 for column in together) - squares) / 2
+        error = 1 / (1 + np.exp(-np.clip(state[0] + linear + pairs, -30, 30))) - truth
+        by_term, *by_factor = (np.bincount(held, values[at], terms) for values in (error, *(error * column for column in together)))
+        gradient = np.concatenate([[error.sum()], by_term, (np.stack(by_factor, axis=1) - by_term[:, None] * factors).ravel()]) / len(truth)
         gradient += decay * state
         slope += 0.1 * (gradient - slope)
         size += 0.001 * (gradient**2 - size)
@@ -125,7 +131,7 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_RO
 
     With no labelled rows, every text scores 0.5; with one label only, scores follow the term-free share.
     """
-    sample = labelled_sample(docs, labelled.withColumn("label", (F.col("label") == 1).cast("int")), rows).persist()
+    sample = stage(labelled_sample(docs, labelled.withColumn("label", (F.col("label") == 1).cast("int")), rows))
     counted = sample.mapInArrow(_count_terms, "term long, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = counted.where(f"term < 0 OR clean + toxic >= {LEAST_DOCUMENTS}").toPandas().sort_values("term")  # at most one row per bucket
     if counts.empty:
@@ -145,7 +151,6 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_RO
             yield pa.RecordBatch.from_pydict({"label": batch.column(1), "terms": pa.array(found, pa.list_(pa.int32()))})
 
     fitted = sample.mapInArrow(chosen_terms, "label int, terms array<int>").toArrow()  # at most ``rows`` rows, with each chosen term once
-    sample.unpersist()
     listed = fitted["terms"].combine_chunks()
     texts = np.repeat(np.arange(len(fitted)), listed.value_lengths().to_numpy())
     return FactorizationMachine(column, *_fit(texts, listed.flatten().to_numpy(), len(chosen), fitted["label"].to_numpy().astype(float)))
