@@ -130,15 +130,15 @@ def opening_rows(t: SourceTables, params: ReportParams) -> DataFrame:
                     "opng_desc", "opng_cat"))
 
 
-def licence_partials(joined: DataFrame, weight: str | None) -> DataFrame:
-    """Sums per (stratum, licence): boat-days and the 12 catch sums.
+def licence_partials(joined: DataFrame, weight: str | None, *by: str) -> DataFrame:
+    """Sums per (stratum, licence) and the columns ``by``: boat-days and the 12 catch sums.
 
     Additive: partials of disjoint event sets (or catch-line sets) sum to the
     partial of their union, as long as an event's effort enters only once.
     """
     w = F.col(weight) if weight else F.lit(1)
     return (joined.groupBy("fishery", "licence_area", F.year("day").alias("calendar_year"),
-                           "mgmt_area", "licence")
+                           "mgmt_area", "licence", *by)
             .agg(F.sum(F.col("fe_effort") * w).alias("boat_days"), *resum(weight=weight)))
 
 
