@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -107,7 +108,7 @@ HEADING_NAMES = re.compile(r"(?<!\S)(?:(?:article|content|main|post|entry|story|
 VAGUE_NAMES = frozenset("main body text".split())
 HIDDEN = re.compile(r"(?<![\w:-])hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|(/?)([a-zA-Z][\w:-]*)([^>]*)>|[!?/][^>]*>)")
+TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|(/?)([a-zA-Z][\w:-]*)([^>]*)>|[!?/][^>]*>)")
 
 
 @dataclass
@@ -154,6 +155,8 @@ def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, those without any text left out."""
     blocks, at, links = [Block(0)], 0, 0
     open_tags: list[tuple[str, int]] = []
+    open_names: Counter[str] = Counter()
+    last = page.rfind(">") + 1  # no tag ends beyond it
     lowered = None
 
     def add(piece: str) -> None:
@@ -162,7 +165,7 @@ def text_blocks(page: str) -> list[Block]:
             if links:
                 blocks[-1].linked.append(piece)
 
-    while found := TAG.search(page, at):
+    while found := TAG.search(page, at, last):
         add(page[at : found.start()])
         at = found.end()
         if found[1]:
@@ -186,12 +189,14 @@ def text_blocks(page: str) -> list[Block]:
         if tag in INLINE or tag in UNREAD:
             continue
         if closing:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
+            while open_names[tag]:
+                name, _ = open_tags.pop()
+                open_names[name] -= 1
+                if name == tag:
                     break
         elif tag not in EMPTY and tag not in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
             open_tags.append((tag, _section(tag, found[4] or found[7] or "", open_tags[-1][1] if open_tags else 0)))
+            open_names[tag] += 1
         links = 0
         section = open_tags[-1][1] if open_tags else 0
         if not closing and tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):

@@ -9,7 +9,8 @@
    always meets. Pairs at the similarity threshold that are further apart still meet but
    for one in about 100,000.
 3. Classes that meet, directly or through others, form a family. Families are compared in
-   blocks of bounded size, large ones block against block, on their whole shingle sets.
+   blocks of bounded size, large ones block against block. Every pair that meets is compared on
+   its whole shingle sets, unless counts of the shingles already rule a link out.
    Each block returns only the links that connect its members.
 """
 
@@ -29,8 +30,10 @@ from catchrecon.operators.components import connected_components
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SLOTS, CHUNK_ERRORS = 9, 7, 1
 SLOTS = CHUNKS * CHUNK_SLOTS
-#: Pairs with more differing slots aren't compared on their sets; at the threshold of 0.85, one in a million has as many.
-FARTHEST = 25
+#: Members of a family that differ in at most this many slots are compared even where no chunk of theirs meets.
+CLOSE = 25
+#: Parts of the hash range in which shingles are counted, for an upper bound of what two sets share.
+RANGES = 1024
 #: Classes, and shingles of all their sets, in one block of a family.
 BLOCK_CLASSES, BLOCK_SHINGLES = 1000, 2_000_000
 
@@ -82,6 +85,12 @@ def _signature_rows(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, SLOTS)
 
 
+def _meet(signatures: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each signature shares a chunk with ``other``, but for ``CHUNK_ERRORS`` slots, or is close to it as a whole."""
+    apart = (signatures != other).reshape(len(signatures), CHUNKS, CHUNK_SLOTS).sum(axis=2, dtype=np.uint8)
+    return (apart.min(axis=1) <= CHUNK_ERRORS) | (apart.sum(axis=1) <= CLOSE)
+
+
 def _links_within(sets: list[np.ndarray], signatures: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between near sets that suffice to connect all members that any links connect.
 
@@ -89,16 +98,19 @@ def _links_within(sets: list[np.ndarray], signatures: np.ndarray, side: np.ndarr
     """
     root = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
+    counts = np.stack([np.bincount((s // np.uint64(2**64 // RANGES)).astype(np.int64), minlength=RANGES) for s in sets]).astype(np.uint32)
     split = side.min() != side.max()
     links = []
     for i in range(len(sets) - 1):
-        apart = (signatures[i + 1 :] != signatures[i]).sum(axis=1)
         small, large = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-        near = (apart <= FARTHEST) & (100 * small >= percent * large)
+        near = (100 * small >= percent * large) & (root[i + 1 :] != root[i])
         if split:
             near &= side[i + 1 :] != side[i]
-        others = np.flatnonzero(near)
-        for j in others[np.argsort(apart[others], kind="stable")] + i + 1:
+        others = np.flatnonzero(near) + i + 1
+        others = others[_meet(signatures[others], signatures[i])]
+        most = np.minimum(counts[others], counts[i]).sum(axis=1, dtype=np.int64)
+        possible = 100 * most >= percent * (sizes[others] + sizes[i] - most)
+        for j in others[possible][np.argsort(-most[possible], kind="stable")]:
             if root[i] == root[j]:
                 continue
             a, b = sets[i], sets[j]

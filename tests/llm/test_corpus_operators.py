@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -50,12 +51,17 @@ def test_word_hashes_follow_the_words(word_byte, pattern):
 
 def brute_force_groups(rows: list[tuple[int, str]]) -> dict[int, int]:
     sets = [set(s.tolist()) for s in shingle_sets(pa.array([text for _, text in rows], pa.string()))]
-    lowest = {doc_id: doc_id for doc_id, _ in rows}
-    for _ in rows:
-        for i, (a, _) in enumerate(rows):
-            for j, (b, _) in enumerate(rows[:i]):
-                if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                    lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    links = [
+        (a, b)
+        for i, (a, _) in enumerate(rows)
+        for j, (b, _) in enumerate(rows[:i])
+        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])
+    ]
+    lowest, before = {doc_id: doc_id for doc_id, _ in rows}, None
+    while lowest != before:
+        before = dict(lowest)
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     return lowest
 
 
@@ -77,6 +83,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_half_alike_pages_and_many_empty_texts_equal_brute_force(spark):
+    """Pages of one template meet in the index, but only copies with few changes are linked."""
+    rng = random.Random(12)
+    template, rows = words(rng, 120), [(k, "" if k % 2 else None) for k in range(1000, 1200)]
+    for page in range(150):
+        own = words(rng, rng.randint(5, 80))
+        rows += [(page, " ".join(template + own)), (200 + page, " ".join([*template, *own[:-2], "changed", str(page)]))]
+    rng.shuffle(rows)
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert {row.doc_id: row.component_id for row in found} == brute_force_groups(rows)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "A  b c d e\nf", None), (None, "a b c d e f", "y"), (4, None, None), (5, "", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
@@ -282,6 +300,14 @@ def test_surroundings_inside_an_article_are_left_out(names):
         assert main_text(f'<article><p>Some words.</p><{tag} class="{names}"><p>Other words here.</p></{tag}></article>', tree) == "Some words."
 
 
+@pytest.mark.parametrize("piece", ["<div ", "</b ", "<div>", '<a "b>" x', "<!-- "])
+def test_broken_pages_are_read_in_linear_time(piece):
+    """Made-up pages of many tags that never end, or are never closed."""
+    start = time.perf_counter()
+    main_text("<article><p>Some words.</p></article>" + piece * 40_000 + "</i>" * 40_000, train_block_tree())
+    assert time.perf_counter() - start < 10
+
+
 def test_links_inside_an_article_are_main_text():
     page = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><article><h1><a href=c>Title</a></h1><p>Some words.</p><ul><li><a href=d>First source</a><li><a href=e>Second source</a></ul></article>"
     assert main_text(page, train_block_tree()) == "Title\nSome words.\nFirst source\nSecond source"
