@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchrecon.llm.columns import unused_name
-from catchrecon.llm.rows import join_groups, row_key, without_rows
+from catchrecon.llm.rows import MOST_SENT, join_groups, row_key, without_rows
 from catchrecon.llm.staging import stage
 from catchrecon.llm.wordhash import NOT_SPACE, hash_runs, hash_words, mix, random_numbers, text_buffer
 from catchrecon.operators.components import connected_components
@@ -36,6 +36,8 @@ CLOSE = 25
 RANGES = 1024
 #: Classes, and shingles of all their sets, in one block of a family.
 BLOCK_CLASSES, BLOCK_SHINGLES = 1000, 2_000_000
+#: Texts whose shingles a task holds at once while it makes signatures.
+TEXTS = 500
 
 _ORDERS = random_numbers(11, 0, SLOTS) | np.uint64(1)
 _SLOT_WEIGHTS = random_numbers(12, 0, CHUNK_SLOTS) | np.uint64(1)
@@ -61,10 +63,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _profile(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    signatures = [signature(s).tobytes() if len(s) else None for s in sets]
+    sizes, keys, signatures = [], [np.empty(0, np.int64)], []
+    for at in range(0, len(texts), TEXTS):
+        sets = shingle_sets(texts.slice(at, TEXTS))
+        sizes += [len(s) for s in sets]
+        keys.append(_set_keys(sets))
+        signatures += [signature(s).tobytes() if len(s) else None for s in sets]
     return pa.StructArray.from_arrays(
-        [pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_keys(sets)), pa.array(signatures, pa.binary())],
+        [pa.array(sizes, pa.int64()), pa.array(np.concatenate(keys)), pa.array(signatures, pa.binary())],
         ["n_shingles", "set_key", "signature"],
     )
 
@@ -142,12 +148,17 @@ def _confirm(percent: int):
     return compare
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """Classes whose signatures meet in the index, directly or through others: node and family."""
+def _meetings(classes: DataFrame) -> DataFrame:
+    """Each class that shares a key of the index with others, as b, with the lowest class of that key, as a."""
     keyed = classes.select("set_key", F.explode(F.arrow_udf(_chunk_keys, "array<long>")("signature")).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
-    met = keyed.join(shared, "key").select("a", F.col("set_key").alias("b"))
-    return connected_components(met, stage).withColumnRenamed("component", "family")
+    # Spark expects as many keys as classes and would send them all to every task; each class has SLOTS of them.
+    return keyed.hint("merge").join(shared, "key").select("a", F.col("set_key").alias("b"))
+
+
+def _families(classes: DataFrame) -> DataFrame:
+    """Classes whose signatures meet in the index, directly or through others: node and family."""
+    return connected_components(_meetings(classes), stage).withColumnRenamed("component", "family")
 
 
 def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -158,8 +169,13 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     total = members.agg(blocks.alias("blocks")).first()["blocks"]
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     alone = F.col("blocks") == 1
+    # Few documents are in families; as long as their number allows, only their texts are moved.
+    wanted = members.select("doc_id").distinct()
+    if members.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)
     return (
         docs.select("doc_id", "text")
+        .join(wanted, "doc_id", "left_semi")
         .join(members.join(sizes, "family"), "doc_id")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

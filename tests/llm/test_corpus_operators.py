@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from catchrecon.llm.decontamination import contaminated_documents, drop_contamin
 from catchrecon.llm.language_id import identify_languages, keep_identified, train_language_model
 from catchrecon.llm.main_text import extract_main_text, main_text, train_block_tree
 from catchrecon.llm.mixing import fit_rates, repeat_documents, train_mixer
-from catchrecon.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets
+from catchrecon.llm.near_duplicates import SLOTS, _meetings, _profile, drop_near_duplicates, near_duplicate_groups, shingle_sets
 from catchrecon.llm.neighbours import nearest_neighbours
 from catchrecon.llm.preferences import format_preferences
 from catchrecon.llm.samples import labelled_sample
@@ -95,6 +96,24 @@ def test_half_alike_pages_and_many_empty_texts_equal_brute_force(spark):
     assert {row.doc_id: row.component_id for row in found} == brute_force_groups(rows)
 
 
+def test_index_keys_are_not_sent_to_every_task(spark, tmp_path):
+    """There are many keys for each class, so a small table of classes says little about their size."""
+    spark.createDataFrame([(k, bytes(2 * SLOTS)) for k in range(3)], "set_key long, signature binary").write.parquet(f"{tmp_path}/classes")
+    met = _meetings(spark.read.parquet(f"{tmp_path}/classes"))
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in met.collect()} == {(0, 0), (0, 1), (0, 2)}
+
+
+def test_signatures_hold_few_texts_at_once():
+    texts = pa.array([" ".join(words(random.Random(k), 200)) for k in range(50)] * 100)
+    tracemalloc.start()
+    profiles = _profile(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(profiles) == len(texts) and profiles[50:] == profiles[:-50]
+    assert peak < 8 * 200 * len(texts) * 2  # hashes of all words take half of this, and are needed several times
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "A  b c d e\nf", None), (None, "a b c d e f", "y"), (4, None, None), (5, "", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
