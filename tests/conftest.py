@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from catchrecon.session import build_session
+from catchrecon.streaming import jobs
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Streams over several files take several batches, however small the files are."""
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")

@@ -16,6 +16,7 @@ from catchrecon.plans import audits, comparison, reports, upsert
 from catchrecon.plans.common import open_sources
 from catchrecon.sources.tables import MissingColumnsError
 from catchrecon.streaming import jobs as streaming
+from catchrecon.streaming import trips
 
 
 def folder_with(source: str, target, **tables) -> str:
@@ -50,6 +51,29 @@ def test_report_stream_loses_nothing(spark, sf0001, tmp_path, backwards):
     assert {tuple(r) for r in streaming.streaming_daily_received_catch(spark, source).collect()} == whole
 
 
+def files_in(folder) -> int:
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+
+
+def test_report_ids_are_kept_in_few_files(spark, sf0001, tmp_path):
+    """Reports arrive on hundreds of days; these don't get files of their own."""
+    streaming.streaming_report_dedup(spark, sf0001, run_dir=str(tmp_path))
+    assert 0 < files_in(tmp_path / "seen") <= 8
+
+
+def test_trips_are_kept_in_few_files(spark, sf0001, tmp_path):
+    trips.streaming_trip_pairing(spark, sf0001, run_dir=str(tmp_path))
+    assert 0 < files_in(tmp_path / "trips") <= 8
+
+
+def test_small_files_share_a_batch(spark, sf0001, tmp_path, monkeypatch):
+    lines = pq.read_table(os.path.join(sf0001, "catch_line.parquet"))
+    source = folder_with(sf0001, tmp_path / "in", catch_line=[lines.slice(k * 100, 100) for k in range(6)])
+    monkeypatch.setattr(streaming, "BATCH_BYTES", 1 << 30)
+    streaming.streaming_fisher_report(spark, source, run_dir=str(tmp_path / "run"))
+    assert len(list((tmp_path / "run" / "partials").glob("batch=*"))) == 1
+
+
 def test_upsert_goes_on_after_a_stop(spark, sf0001, tmp_path):
     """A store left after some arrival days ends up as one built without a stop."""
     t = open_sources(spark, sf0001)
