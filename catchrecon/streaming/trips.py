@@ -17,7 +17,7 @@ from catchrecon.streaming.jobs import run_stream, stream_source
 PHONE_IN, LOGBOOK = 9, 3
 DUE_DAYS = 30
 TRIP = ("lic_id", "pd_id")
-PARTS = "lic_id long, pd_id long, phonein_dtt timestamp_ntz, logbook_dtt timestamp_ntz, batch long, phonein_day date"
+PARTS = "lic_id long, pd_id long, phonein_dtt timestamp_ntz, logbook_dtt timestamp_ntz, phonein_day date, batch long"
 CLOCK = "latest timestamp_ntz, batch long"
 
 
@@ -71,7 +71,7 @@ def streaming_trip_pairing(spark: SparkSession, source_dir: str, run_dir: str |
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parts = trip_parts(batch).withColumn("phonein_day", F.to_date("phonein_dtt"))
-        write_table(parts, f"{run_dir}/trips/batch={batch_id}", ["phonein_day"])
+        write_table(parts.sort("phonein_day", *TRIP), f"{run_dir}/trips/batch={batch_id}")  # files of other days are skipped
         write_table(batch.agg(F.max("received_dtt").alias("latest")), f"{run_dir}/clock/batch={batch_id}")
         write_table(_overdue_now(spark, run_dir, batch_id), f"{run_dir}/overdue/batch={batch_id}")
 
