@@ -13,6 +13,8 @@ from catchrecon.operators import compare, enrich, fisher
 from catchrecon.operators.areas import area_rollup, area_root_resolution
 from catchrecon.operators.ingest import ingest_legacy_dates
 from catchrecon.operators.lookups import in_force, licence_group_membership
+from catchrecon.params import DEFAULT_PARAMS
+from catchrecon.plans.common import open_sources
 
 T = dt.datetime
 
@@ -157,3 +159,18 @@ def test_top_discrepancies_keep_ties_at_cut(spark):
     got = sorted((r.rank, abs(r.diff)) for r in compare.top_discrepancies_per_species(df).collect())
     assert len(got) == 11 and got[-1] == (10, 1.0) and got[-2] == (10, 1.0)
     assert not any(math.isclose(d, 0.5) for _, d in got)
+
+
+def test_events_are_not_shuffled_by_area(spark, sf0001):
+    """Areas go to every task even where tables are too large for Spark to choose so by itself."""
+    t = open_sources(spark, sf0001)
+    t.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = fisher.usable_events(t, DEFAULT_PARAMS)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [fa_id#" in plan
+
+
+def test_catch_is_joined_to_usable_events_only(spark, sf0001):
+    t = open_sources(spark, sf0001)
+    plan = fisher.fisher_catch_detail(t, DEFAULT_PARAMS)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "fe_id#" in joins[0] and "crpt_id#" in joins[1]
