@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from catchrecon.session import materialise
 
-FIELDS = ("name", "day", "area")
 #: How two names agree.
 OTHER_LETTER, LOST_LETTER, SWAPPED, EQUAL = range(4)
 ROUNDS = 500
@@ -33,19 +32,28 @@ def candidate_pairs(phoneins: DataFrame, logbooks: DataFrame) -> DataFrame:
     Both tables have id, name, day and area. ``name_`` says how the names agree, ``day_`` by how many days the phone-in is
     later; ``area_`` is 1 for equal areas, 0 for different ones and -1 where one is missing.
     """
-    left, right = (side.where("length(name) > 0 AND day IS NOT NULL").select(*[F.col(c).alias(f"{tag}_{c}") for c in ("id", *FIELDS)])
+    left, right = (side.where("length(name) > 0 AND day IS NOT NULL").select("day", *[F.col(c).alias(f"{tag}_{c}") for c in ("id", "name", "area")])
                    for side, tag in ((phoneins, "l"), (logbooks, "r")))
-    near_days = right.withColumn("day", F.explode(F.array(*[F.date_add("r_day", k) for k in (-1, 0, 1)])))
-    by_name = left.withColumn("day", F.col("l_day")).join(near_days.withColumn("l_name", F.col("r_name")), ["l_name", "day"])
-    by_day = left.withColumn("part", F.explode(_variants("l_name"))).withColumn("day", F.col("l_day")).join(
-        right.withColumn("part", F.explode(_variants("r_name"))).withColumn("day", F.col("r_day")), ["part", "day"]).where("l_name <> r_name")
-    columns = [f"{tag}_{c}" for tag in "lr" for c in ("id", *FIELDS)]
-    pairs = by_name.select(columns).unionByName(by_day.select(columns)).dropDuplicates(["l_id", "r_id"])
-    area = F.when(F.col("l_area").isNull() | F.col("r_area").isNull(), -1).otherwise((F.col("l_area") == F.col("r_area")).cast("int"))
+    # Reports of one name meet in the weeks that hold their day or a neighbouring one, so that most logbooks are moved once.
+    weeks = F.array_distinct(F.array(*[_week(F.date_add("day", k)) for k in (-1, 1)]))
+    near = left.withColumn("week", _week(F.col("day"))).withColumnRenamed("day", "l_day").join(
+        right.select(F.explode(weeks).alias("week"), F.col("day").alias("r_day"), "r_id", F.col("r_name").alias("l_name"), "r_area"), ["l_name", "week"])
+    later = F.date_diff("l_day", "r_day")
+    by_name = near.where(F.abs(later) <= 1).select("l_id", "r_id", F.lit(EQUAL).alias("name_"), later.alias("day_"), _same_area())
     letters = [F.array_join(F.array_sort(F.split(side, "")), "") for side in ("l_name", "r_name")]
-    name = (F.when(F.col("l_name") == F.col("r_name"), EQUAL).when(letters[0] == letters[1], SWAPPED)
-            .when(F.length("l_name") != F.length("r_name"), LOST_LETTER).otherwise(OTHER_LETTER))
-    return pairs.select("l_id", "r_id", name.alias("name_"), F.date_diff("l_day", "r_day").alias("day_"), area.alias("area_"))
+    name = (F.when(letters[0] == letters[1], SWAPPED).when(F.length("l_name") != F.length("r_name"), LOST_LETTER).otherwise(OTHER_LETTER))
+    by_day = (left.withColumn("part", F.explode(_variants("l_name"))).join(right.withColumn("part", F.explode(_variants("r_name"))), ["part", "day"])
+              .where("l_name <> r_name").select("l_id", "r_id", name.alias("name_"), F.lit(0).alias("day_"), _same_area()))
+    # Names can share several parts; only what agrees is moved to drop the repeats.
+    return by_name.unionByName(by_day).dropDuplicates(["l_id", "r_id"])
+
+
+def _week(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / 7)
+
+
+def _same_area() -> Column:
+    return F.when(F.col("l_area").isNull() | F.col("r_area").isNull(), -1).otherwise((F.col("l_area") == F.col("r_area")).cast("int")).alias("area_")
 
 
 def chance_agreement(phoneins: DataFrame, logbooks: DataFrame) -> float:
