@@ -119,3 +119,20 @@ def test_duplicates_of_any_fishery(season):
     kept = {r.fe_id: r.selection_flag for r in fisher.duplicate_report_resolution(season, DEFAULT_PARAMS).collect()}
     assert kept == {1: "One", 5: "One"}
     assert only(fisher.fisher_reported_deduplicated(season, DEFAULT_PARAMS))["sockeye_kept"] == 20.0
+
+
+def test_deduplication_compares_each_event_once(spark, season, monkeypatch):
+    """However many group licences its opening lists; the report still counts it under each of them."""
+    opening, *others = TABLES["fishry_opening"]
+    two = changed(spark, season, licence=[*TABLES["licence"], (11, "Area B", 2, 1, 1, 1, 1)],
+                  fishry_opening=[(*opening[:9], [(10, 1), (11, 1)], opening[10]), *others])
+    compared, resolve = [], fisher.resolve_duplicates
+
+    def counted(rows, *keys):
+        compared.extend(r.fe_id for r in rows.collect())
+        return resolve(rows, *keys)
+
+    monkeypatch.setattr(fisher, "resolve_duplicates", counted)
+    report = fisher.fisher_reported_deduplicated(two, DEFAULT_PARAMS)
+    assert {r.licence_area: r.sockeye_kept for r in report.collect()} == {"Area A": 20.0, "Area B": 20.0}
+    assert sorted(compared) == [1, 2, 5]
