@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from catchrecon.functions.species import CATCH_COLUMNS
-from catchrecon.operators import compare
-from catchrecon.params import ReportParams
+from catchrecon.operators import compare, fisher
+from catchrecon.params import DEFAULT_PARAMS, ReportParams
 from catchrecon.plans import audits, comparison, reports, upsert
+from catchrecon.plans.common import open_sources
 from catchrecon.streaming import jobs as streaming
 from tests.conftest import as_multiset
 
@@ -82,6 +83,16 @@ def test_streaming_report_equals_batch(spark, sf0001, tmp_path):
     assert as_multiset(again, cols) == as_multiset(batch, cols)
 
 
+def test_stream_keeps_only_events_that_count(spark, sf0001, tmp_path):
+    """Strata are looked up once for all batches, so a batch leaves no events that no stratum counts."""
+    src = _split_catch_lines(sf0001, tmp_path / "src", 2)
+    streaming.streaming_fisher_report(spark, src, run_dir=str(tmp_path / "run"))
+    t = open_sources(spark, sf0001)
+    joined = fisher.opening_join(t, DEFAULT_PARAMS, fisher.fisher_catch_detail(t, DEFAULT_PARAMS))
+    found = {row.fe_id for row in spark.read.parquet(str(tmp_path / "run" / "events")).select("fe_id").collect()}
+    assert found == {row.fe_id for row in joined.select("fe_id").collect()}
+
+
 def test_stream_dedup_one_row_per_report(spark, sf0001, tmp_path):
     out = streaming.streaming_report_dedup(spark, sf0001, run_dir=str(tmp_path / "dedup"))
     raw = spark.read.parquet(os.path.join(sf0001, "catch_report.parquet"))
