embedding_neighbours takes a quarter of the Python time to search a block

Symptom: embedding_neighbours used 1,841 Python CPU seconds a GB over 0.02 GB of vectors, nearly all of it in the search within blocks.
Evidence: A profile of one block showed three costs: estimates looked up byte by byte in tables, sums by component over every vector near the bound, and sorting to merge two lists of places.
Fix: Estimates come from one matrix product with the signs of the codes. Vectors near the bound are compared by one product, and only those that can be among the best, rounding included, are summed by component. The rotation is made once per process.
Effect: at 0.6 GB of input CPU 206 -> 186 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9840 -> 3907 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 241 -> 101 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 206 -> 186 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -9,6 +9,7 @@ whose bound reaches the best exact scores found so far are measured on the origi
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -25,10 +26,8 @@ QUERY_BLOCK, VECTOR_BLOCK = 4096, 8192
 #: Queries estimated at a time within a task.
 STEP = 128
 
-#: The signs, 1 or -1, behind each byte of a code.
-SIGNS = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
-
 
+@functools.cache
 def rotation(size: int) -> np.ndarray:
     """A random rotation, the same in every process; ``size`` is a multiple of 8."""
     return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
@@ -55,14 +54,22 @@ def encode(vectors: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(bits, pa.binary()), pa.array(length), pa.array(alignment)], ["bits", "length", "alignment"])
 
 
-def _scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of paired rows, given as columns, summed in the order of the components."""
-    total = np.zeros(a.shape[1])
-    for x, y in zip(a, b, strict=True):
-        total += x * y
+def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products along the last axis, summed in the order of the components."""
+    total = np.zeros(vectors.shape[:-1])
+    for k in range(vectors.shape[-1]):
+        total += queries[..., k] * vectors[..., k]
     return total
 
 
+def _best(query: np.ndarray, vectors: np.ndarray, slack: float, count: int) -> np.ndarray:
+    """Places of the vectors that may be among the ``count`` best, by products that are off by less than ``slack``."""
+    if len(vectors) <= count:
+        return np.arange(len(vectors))
+    products = vectors @ query
+    return np.flatnonzero(~(products < np.partition(products, -count)[-count] - slack))
+
+
 def _search(count: int):
     """The ``count`` best vectors of a block for each of its queries."""
 
@@ -72,32 +79,32 @@ def _search(count: int):
         ids, vectors = table["vec_id"].to_numpy(), _matrix(table["embedding"].combine_chunks())
         query_ids, queries = ids[asks], vectors[asks]
         known = table.filter(pa.array(~asks)).combine_chunks()
-        ids, vectors = ids[~asks], np.ascontiguousarray(vectors[~asks].T)
+        ids, vectors = ids[~asks], vectors[~asks]
         found: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(ids) and len(query_ids):
             codes = np.frombuffer(b"".join(known["bits"].to_pylist()), np.uint8).reshape(len(ids), -1)
             length, alignment = known["length"].to_numpy(), known["alignment"].to_numpy()
             size = codes.shape[1] * 8
+            signs = np.where(np.unpackbits(codes, axis=1), np.float32(1), np.float32(-1))
             scale = (length / alignment / math.sqrt(size)).astype(np.float32)
             spread = BOUND * length * np.sqrt(np.maximum(1 - alignment**2, 0)) / alignment / math.sqrt(size - 1)
         for at in range(0, len(query_ids) if len(ids) else 0, STEP):
             part, part_ids = queries[at : at + STEP], query_ids[at : at + STEP]
-            rotated = _rotated(part)
-            estimate = np.zeros((len(ids), len(part)), np.float32)
-            for k in range(codes.shape[1]):  # what each possible byte adds for each query, looked up by code
-                estimate += (SIGNS @ rotated[:, 8 * k : 8 * k + 8].T).astype(np.float32)[codes[:, k]]
-            estimate *= scale[:, None]
-            estimate[ids[:, None] == part_ids] = -np.inf
-            estimate, sizes = np.ascontiguousarray(estimate.T), np.linalg.norm(part, axis=1)
-            columns = np.ascontiguousarray(part.T)
+            estimate = _rotated(part).astype(np.float32) @ signs.T
+            estimate *= scale
+            estimate[part_ids[:, None] == ids] = -np.inf
+            sizes = np.linalg.norm(part, axis=1)
+            slacks = 4 * size * np.finfo(np.float64).eps * sizes * length.max()
+            others = ~np.isneginf(estimate)
+            first = np.argpartition(-estimate, min(2 * count, len(ids) - 1))[:, : 2 * count]
+            exact = np.where(np.take_along_axis(others, first, 1), _scores(part[:, None], vectors[first]), -np.inf)
+            reached = np.sort(exact)[:, -count] if first.shape[1] >= count else np.full(len(part), -np.inf)
             for q, row in enumerate(estimate):
-                first = np.argpartition(-row, min(2 * count, len(row) - 1))[: 2 * count]
-                exact = _scores(np.broadcast_to(columns[:, q : q + 1], (len(columns), len(first))), vectors[:, first])
-                exact[np.isneginf(row[first])] = -np.inf
-                reached = np.sort(exact)[-count] if len(exact) >= count else -np.inf
-                near = np.flatnonzero((row + spread * sizes[q] >= reached) & ~np.isneginf(row))
-                near = np.union1d(near, first[~np.isneginf(row[first])])
-                exact = _scores(np.broadcast_to(columns[:, q : q + 1], (len(columns), len(near))), vectors[:, near])
+                near = row + spread * sizes[q] >= reached[q]
+                near[first[q]] = True
+                near = np.flatnonzero(near & others[q])
+                near = near[_best(part[q], vectors[near], slacks[q], count)]
+                exact = _scores(part[q], vectors[near])
                 best = np.lexsort((ids[near], -exact))[:count]
                 found.append((np.full(len(best), part_ids[q]), ids[near][best], exact[best]))
         return pa.table({name: np.concatenate([f[k] for f in found]) for k, name in enumerate(("query_id", "vec_id", "score"))})

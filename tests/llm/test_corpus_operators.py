@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from catchrecon.llm import neighbours
 from catchrecon.llm.decontamination import contaminated_documents, drop_contaminated
 from catchrecon.llm.language_id import identify_languages, keep_identified, train_language_model
 from catchrecon.llm.main_text import extract_main_text, main_text, train_block_tree
@@ -247,6 +248,31 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_only_the_best_vectors_are_summed_by_component(monkeypatch):
+    """Of vectors that resemble each other too little to be told apart by their codes, most are ruled out by one product."""
+    vectors = np.random.default_rng(3).normal(size=(1000, 16))
+    vectors[500:520] = vectors[499]  # ties
+    vectors[520:540] *= 1e9
+    lists = pa.array(vectors.tolist(), pa.list_(pa.float64()))
+    asks = pa.array([False] * 1000 + [True] * 50)
+    table = pa.table({"query": asks, "vec_id": [*range(1000), *range(480, 530)], "embedding": pa.concat_arrays([lists, lists[480:530]])})
+    codes = neighbours.encode(table["embedding"].combine_chunks())
+    for name in ("bits", "length", "alignment"):
+        table = table.append_column(name, codes.field(name))
+    summed, scores = [], neighbours._scores
+
+    def counted(queries, vectors):
+        found = scores(queries, vectors)
+        summed.append(found.size)
+        return found
+
+    monkeypatch.setattr(neighbours, "_scores", counted)
+    found = neighbours._search(10)(table)
+    assert found.num_rows == 500 and sum(summed) < 50 * (20 + 10 + 25)
+    in_order = np.cumsum(vectors[found["query_id"].to_numpy()] * vectors[found["vec_id"].to_numpy()], axis=1)[:, -1]
+    assert found["score"].to_pylist() == in_order.tolist()
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(8)
     rows = [(k, " ".join(words(rng, rng.randint(5, 40), "abcd" if k % 5 else "wxyz")), "big" if k % 5 else "small") for k in range(400)]
